@@ -64,7 +64,7 @@ def check_order_item_dependency_job(spark: SparkSession, data_dir: str) -> DataF
 
 def items_created_after_shipping_job(spark: SparkSession, data_dir: str) -> DataFrame:
     items = repair.parse_utc_timestamps(load_table(spark, data_dir, "order_items"), ["created_at", "shipped_at"])
-    return audits.check_time_order(items, "shipped_at", "created_at").select(
+    return audits.check_time_order(items, "created_at", "shipped_at").select(
         "with_both", F.col("violations").alias("created_after_shipped")
     )
 

@@ -202,6 +202,6 @@ def load_postal_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_postal_lookup(spark, table_path(data_dir, "postal_lookup"))
 
 
-def postal_code_across_countries_job(spark: SparkSession, data_dir: str, postal_code: str = "10115") -> DataFrame:
+def postal_code_across_countries_job(spark: SparkSession, data_dir: str, postal_code: str = "13246") -> DataFrame:
     """Every lookup row of one postal code, in all countries."""
     return load_postal_lookup_job(spark, data_dir).where(F.col("postal_code") == F.lit(postal_code))

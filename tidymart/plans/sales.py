@@ -42,7 +42,9 @@ def _priced(lines: DataFrame, products: DataFrame, keys: list[str], extra: dict[
     cols = {"retail_price": "retail_price", **(extra or {})}
     p = products.select(F.col("id").alias("product_id"), *[F.col(src).alias(out) for out, src in cols.items()])
     joined = per_product.join(p, "product_id", "left")
-    return joined.withColumn("revenue", F.col("units").cast(_MONEY) * F.coalesce(F.col("retail_price").cast(_MONEY), F.lit(0)))
+    # units x price is formed in double and rounded once to the decimal scale, which gives
+    # the exact amount for prices with up to eight decimals.
+    return joined.withColumn("revenue", (F.col("units") * F.coalesce(F.col("retail_price"), F.lit(0.0))).cast(_MONEY))
 
 
 def _sales_by_user_attributes(
@@ -138,7 +140,7 @@ def top_brands_per_category_job(spark: SparkSession, data_dir: str, k: int = 3)
         p.select(F.col("id").alias("product_id"), "category", "brand", "retail_price"), "product_id", "inner"
     )
     per_brand = priced.groupBy("category", "brand").agg(
-        F.sum(F.col("units").cast(_MONEY) * F.col("retail_price").cast(_MONEY)).cast("double").alias("revenue"),
+        F.sum((F.col("units") * F.col("retail_price")).cast(_MONEY)).cast("double").alias("revenue"),
         F.sum("units").cast("bigint").alias("units"),
     )
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("revenue"), F.asc("brand"))
