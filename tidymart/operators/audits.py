@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -43,38 +43,71 @@ def key_counts(child: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _matched(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    parents = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("__pk")).distinct()
-    return key_counts(child, column).join(parents, F.col("__fk") == F.col("__pk"), "left")
+def _stacked_key_counts(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
+    """(``__rel``, ``__fk``, ``__rows``, ``__pk``) for every relationship at once.
+
+    Each child table is scanned once: its key columns are stacked into (relationship, key)
+    rows and counted in one aggregation (combined map-side, so a hot key is one row before
+    the shuffle); the distinct parent keys of all relationships are unioned and joined once.
+    """
+    by_child: dict[str, list[tuple[int, Relationship]]] = {}
+    for i, r in enumerate(relationships):
+        by_child.setdefault(r.child, []).append((i, r))
+    stacked = []
+    for child, rels in by_child.items():
+        df = tables[child]
+        pairs = F.array(*[F.struct(F.lit(i).alias("r"), F.col(r.column).cast("bigint").alias("k")) for i, r in rels])
+        stacked.append(df.select(F.explode(pairs).alias("__p")).select(F.col("__p.r").alias("__rel"), F.col("__p.k").alias("__fk")))
+    counts = (
+        _union(stacked).where(F.col("__fk").isNotNull()).groupBy("__rel", "__fk").agg(F.count(F.lit(1)).alias("__rows"))
+    )
+    parents = _union(
+        [
+            tables[r.parent]
+            .where(F.col(r.key).isNotNull())
+            .select(F.lit(i).alias("__prel"), F.col(r.key).cast("bigint").alias("__pk"))
+            for i, r in enumerate(relationships)
+        ]
+    ).distinct()
+    cond = (F.col("__rel") == F.col("__prel")) & (F.col("__fk") == F.col("__pk"))
+    return counts.join(parents, cond, "left")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
     """Orphans per relationship: child_rows (non-null keys), orphan_rows, orphan_keys, passed.
 
     A null child key is valid and counted nowhere; repeated child rows count once per row;
-    repeated parent keys do not matter.
+    repeated parent keys do not matter. Keys must be integral (they are compared as bigint).
     """
-    frames = []
-    for r in relationships:
-        m = _matched(tables[r.child], r.column, tables[r.parent], r.key)
-        orphan = F.col("__pk").isNull()
-        frames.append(
-            m.agg(
-                F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("child_rows"),
-                F.coalesce(F.sum(F.when(orphan, F.col("__rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count_if(orphan).cast("bigint").alias("orphan_keys"),
-            ).select(
-                F.lit(r.child).alias("child_table"),
-                F.lit(r.column).alias("child_column"),
-                F.lit(r.parent).alias("parent_table"),
-                F.lit(r.key).alias("parent_column"),
-                "child_rows",
-                "orphan_rows",
-                "orphan_keys",
-                (F.col("orphan_rows") == 0).alias("passed"),
-            )
-        )
-    return _union(frames)
+    matched = _stacked_key_counts(tables, relationships)
+    orphan = F.col("__pk").isNull()
+    per_rel = matched.groupBy("__rel").agg(
+        F.sum("__rows").alias("child_rows"),
+        F.sum(F.when(orphan, F.col("__rows"))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+    )
+    names = _rel_table(tables, relationships)
+    out = names.join(per_rel, "__rel", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.orderBy("__rel").select(
+        "child_table",
+        "child_column",
+        "parent_table",
+        "parent_column",
+        F.coalesce(F.col("child_rows").cast("bigint"), zero).alias("child_rows"),
+        F.coalesce(F.col("orphan_rows").cast("bigint"), zero).alias("orphan_rows"),
+        F.coalesce(F.col("orphan_keys").cast("bigint"), zero).alias("orphan_keys"),
+        (F.coalesce(F.col("orphan_rows"), zero) == 0).alias("passed"),
+    )
+
+
+def _rel_table(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
+    """One row per relationship with its names, built from the child tables' session."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(i, r.child, r.column, r.parent, r.key, r.name) for i, r in enumerate(relationships)]
+    return spark.createDataFrame(
+        rows, "__rel int, child_table string, child_column string, parent_table string, parent_column string, name string"
+    )
 
 
 def foreign_key_impact(
@@ -95,21 +128,17 @@ def foreign_key_impact(
     ]
     if not touched:
         raise ValueError(f"no relationship touches {table}.{column or '*'}")
-    frames = []
-    for r in touched:
-        m = _matched(tables[r.child], r.column, tables[r.parent], r.key)
-        frames.append(
-            m.agg(F.coalesce(F.sum(F.when(F.col("__pk").isNotNull(), F.col("__rows"))), F.lit(0)).cast("bigint").alias("rows_using"))
-            .select(
-                F.lit(r.name).alias("foreign_key_name"),
-                F.lit(r.child).alias("table_name"),
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.parent).alias("referenced_table"),
-                F.lit(r.key).alias("referenced_column"),
-                "rows_using",
-            )
-        )
-    return _union(frames)
+    matched = _stacked_key_counts(tables, touched)
+    used = matched.groupBy("__rel").agg(F.sum(F.when(F.col("__pk").isNotNull(), F.col("__rows"))).alias("rows_using"))
+    out = _rel_table(tables, touched).join(used, "__rel", "left")
+    return out.orderBy("__rel").select(
+        F.col("name").alias("foreign_key_name"),
+        F.col("child_table").alias("table_name"),
+        F.col("child_column").alias("column_name"),
+        F.col("parent_table").alias("referenced_table"),
+        F.col("parent_column").alias("referenced_column"),
+        F.coalesce(F.col("rows_using"), F.lit(0)).cast("bigint").alias("rows_using"),
+    )
 
 
 def check_primary_key(df: DataFrame, key: str = "id") -> DataFrame:
@@ -146,23 +175,29 @@ def check_constraints(
     primary_key: str = "id",
     unique: str = "name",
     max_length: int = 255,
+    table: str | None = None,
 ) -> DataFrame:
-    """One row for a dimension-like table: rows, duplicate_ids, null_ids, null_names,
-    duplicate_names (names whose member key is shared), long_names, passed."""
-    ids = df.where(F.col(primary_key).isNotNull()).groupBy(primary_key).count()
-    names = df.where(F.col(unique).isNotNull()).groupBy(member_key(unique).alias("__k")).count()
-    row = df.agg(
+    """Constraint violations of dimension-like tables: rows, duplicate_ids (id values on
+    more than one row), null_ids, null_names, duplicate_names (names whose member key is
+    shared), long_names, passed.
+
+    With ``table`` (a column naming the table of each row) one pass checks many tables and
+    returns one row per table; group sizes come from two windows, then one aggregation.
+    """
+    group = [table] if table else []
+    ids = F.count(F.lit(1)).over(Window.partitionBy(*group, primary_key))
+    keys = F.count(F.lit(1)).over(Window.partitionBy(*group, member_key(unique)))
+    sized = df.select(*group, primary_key, unique, ids.alias("__id_n"), keys.alias("__key_n"))
+    grouped = sized.groupBy(*group) if group else sized.groupBy()
+    row = grouped.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct(F.when(F.col(primary_key).isNotNull() & (F.col("__id_n") > 1), F.col(primary_key)))
+        .cast("bigint")
+        .alias("duplicate_ids"),
         F.count_if(F.col(primary_key).isNull()).cast("bigint").alias("null_ids"),
         F.count_if(F.col(unique).isNull()).cast("bigint").alias("null_names"),
+        F.count_if(F.col(unique).isNotNull() & (F.col("__key_n") > 1)).cast("bigint").alias("duplicate_names"),
         F.count_if(F.length(unique) > max_length).cast("bigint").alias("long_names"),
-    ).select(
-        "rows",
-        ids.agg(F.count_if(F.col("count") > 1)).scalar().cast("bigint").alias("duplicate_ids"),
-        "null_ids",
-        "null_names",
-        names.agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0))).scalar().cast("bigint").alias("duplicate_names"),
-        "long_names",
     )
     ok = reduce(lambda a, b: a & b, [F.col(c) == 0 for c in ("duplicate_ids", "null_ids", "null_names", "duplicate_names", "long_names")])
     return row.withColumn("passed", ok)

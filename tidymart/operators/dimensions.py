@@ -22,18 +22,38 @@ from tidymart.session import freeze
 BROADCAST_MAX_MEMBERS = 2_000_000
 
 
-def dense_ids(df: DataFrame, order_col: str, id_col: str = "id", start: int | Column = 1) -> DataFrame:
+# Up to this many rows, dense ids come from one ordered window over the cached rows; the
+# count is bounded, so the single task it uses holds at most this many small rows.
+SMALL_DIMENSION_ROWS = 200_000
+
+
+def dense_ids(
+    df: DataFrame,
+    order_col: str,
+    id_col: str = "id",
+    start: int | Column = 1,
+    small_rows: int = SMALL_DIMENSION_ROWS,
+) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of the unique ``order_col``.
 
-    The sorted, tagged rows are checkpointed before counting, so the counts and the ids
-    come from the same partitioning even if a stage is recomputed.
+    Small inputs (at most ``small_rows``, checked with a bounded count) are cached and
+    numbered by one ordered window; recomputing them after a lost executor gives the same
+    ids, as the order is total. Larger inputs are range-partitioned and sorted; each
+    partition is counted and per-partition offsets (one row per partition, broadcast) turn
+    local positions into global ids. Those sorted, tagged rows are checkpointed before
+    counting, so counts and ids come from the same partitioning even if a stage reruns.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
+    cached = df.cache()
+    if is_small(cached, small_rows):
+        rank = F.row_number().over(Window.orderBy(F.col(order_col)))
+        return cached.withColumn(id_col, (start_col + rank - 1).cast("bigint"))
     tagged = freeze(
         df.repartitionByRange(F.col(order_col))
         .sortWithinPartitions(order_col)
         .withColumns({"__part": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()})
     )
+    cached.unpersist()
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
@@ -128,7 +148,7 @@ def extract_dimensions(
     table (text columns dropped) and the dimension of each column.
     """
     existing = dict(existing or {})
-    dims = {c: existing.get(c) if c in existing else freeze(build_dimension(df, c)) for c in columns}
+    dims = {c: existing[c] if c in existing else build_dimension(df, c) for c in columns}
     out = df
     for c, id_out in columns.items():
         out = encode_foreign_key(out, c, dims[c], id_out)

@@ -44,20 +44,21 @@ ORDER_LINE_KEYS = ("order_id", "product_id")
 def traffic_source_dimension(users: DataFrame, events: DataFrame) -> DataFrame:
     """Users' sources numbered first, then the two added names in their order, then any other
     event source in key order; existing ids never move."""
-    dim = freeze(dims.build_dimension(users, "traffic_source"))
-    dim = freeze(dims.extend_dimension(dim, list(ADDED_TRAFFIC_SOURCES)))
+    dim = dims.build_dimension(users, "traffic_source")
+    dim = dims.extend_dimension(dim, list(ADDED_TRAFFIC_SOURCES))
     return dims.extend_dimension(dim, events, col="traffic_source")
 
 
 def build_dimensions(products: DataFrame, users: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
-    """All six dimensions, each materialized once in the shared folder."""
+    """All six dimensions. Each is numbered from members materialized in the shared folder,
+    so using a dimension again reads those files instead of rescanning its source."""
     return {
-        "categories": freeze(dims.build_dimension(products, "category")),
-        "brands": freeze(dims.build_dimension(products, "brand")),
-        "departments": freeze(dims.build_dimension(products, "department")),
-        "traffic_sources": freeze(traffic_source_dimension(users, events)),
-        "browsers": freeze(dims.build_dimension(events, "browser")),
-        "event_types": freeze(dims.build_dimension(events, "event_type")),
+        "categories": dims.build_dimension(products, "category"),
+        "brands": dims.build_dimension(products, "brand"),
+        "departments": dims.build_dimension(products, "department"),
+        "traffic_sources": traffic_source_dimension(users, events),
+        "browsers": dims.build_dimension(events, "browser"),
+        "event_types": dims.build_dimension(events, "event_type"),
     }
 
 
@@ -107,11 +108,19 @@ def normalize_tables(cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def dimension_constraints(d: Mapping[str, DataFrame]) -> DataFrame:
     """check_constraints for each dimension, one row per dimension table."""
-    frames = [check_constraints(d[n]).select(F.lit(n).alias("table_name"), "*") for n in DIMENSION_TABLES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    members = [d[n].select(F.lit(n).alias("table_name"), "id", "name") for n in DIMENSION_TABLES]
+    union = members[0]
+    for m in members[1:]:
+        union = union.unionByName(m)
+    report = check_constraints(union, table="table_name")
+    names = union.sparkSession.createDataFrame([(n,) for n in DIMENSION_TABLES], "table_name string")
+    zero = F.lit(0).cast("bigint")
+    filled = names.join(report, "table_name", "left").select(
+        "table_name",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("rows", "duplicate_ids", "null_ids", "null_names", "duplicate_names", "long_names")],
+        F.coalesce(F.col("passed"), F.lit(True)).alias("passed"),
+    )
+    return filled
 
 
 def gate_final_model(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -204,20 +213,20 @@ def event_type_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     products = clean_products_job(spark, data_dir)
     d = {
-        "categories": freeze(dims.build_dimension(products, "category")),
-        "brands": freeze(dims.build_dimension(products, "brand")),
-        "departments": freeze(dims.build_dimension(products, "department")),
+        "categories": dims.build_dimension(products, "category"),
+        "brands": dims.build_dimension(products, "brand"),
+        "departments": dims.build_dimension(products, "department"),
     }
     return encode_products(products, d)
 
 
 def encode_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = {"traffic_sources": freeze(_one_dimension(spark, data_dir, "traffic_sources"))}
+    d = {"traffic_sources": _one_dimension(spark, data_dir, "traffic_sources")}
     return encode_users(clean_users_job(spark, data_dir), d)
 
 
 def encode_web_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = {n: freeze(_one_dimension(spark, data_dir, n)) for n in ("traffic_sources", "browsers", "event_types")}
+    d = {n: _one_dimension(spark, data_dir, n) for n in ("traffic_sources", "browsers", "event_types")}
     return encode_web_events(clean_web_events_job(spark, data_dir), d)
 
 
@@ -284,9 +293,9 @@ def order_items_with_details(final: Mapping[str, DataFrame]) -> DataFrame:
 def order_items_with_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
     products = clean_products_job(spark, data_dir)
     d = {
-        "categories": freeze(dims.build_dimension(products, "category")),
-        "brands": freeze(dims.build_dimension(products, "brand")),
-        "departments": freeze(dims.build_dimension(products, "department")),
+        "categories": dims.build_dimension(products, "category"),
+        "brands": dims.build_dimension(products, "brand"),
+        "departments": dims.build_dimension(products, "department"),
     }
     final = {
         **d,

@@ -33,12 +33,12 @@ def load_event_batch(spark: SparkSession, model_dir: str, batch: DataFrame, look
     extended = {}
     for dim_name, col in EVENT_DIMENSIONS.items():
         path = join_path(model_dir, dim_name)
-        current = freeze(spark.read.parquet(path))
+        current = spark.read.parquet(path)
         new_members = freeze(dims.extend_dimension(current, batch, col=col).join(current.select("id"), "id", "left_anti"))
         added[dim_name] = new_members.count()
         if added[dim_name]:
             new_members.write.mode("append").parquet(path)
-        extended[dim_name] = freeze(spark.read.parquet(path))
+        extended[dim_name] = spark.read.parquet(path)
     events_path = join_path(model_dir, "web_events")
     existing_ids = spark.read.parquet(events_path).select("id")
     encoded = freeze(encode_web_events(clean_web_events(batch, lookup), extended).join(existing_ids, "id", "left_anti"))
@@ -51,9 +51,9 @@ def load_event_batch(spark: SparkSession, model_dir: str, batch: DataFrame, look
 def build_event_model(spark: SparkSession, users: DataFrame, events: DataFrame, lookup: DataFrame, model_dir: str) -> None:
     """Write the event part of a final model: the three event dimensions and encoded events."""
     d = {
-        "traffic_sources": freeze(traffic_source_dimension(users, events)),
-        "browsers": freeze(dims.build_dimension(events, "browser")),
-        "event_types": freeze(dims.build_dimension(events, "event_type")),
+        "traffic_sources": traffic_source_dimension(users, events),
+        "browsers": dims.build_dimension(events, "browser"),
+        "event_types": dims.build_dimension(events, "event_type"),
     }
     for name, df in d.items():
         write_table(df, join_path(model_dir, name))
