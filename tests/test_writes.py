@@ -96,3 +96,27 @@ def test_refuses_collapsed_order_items(spark, small_dir):
     items = normalization.collapse_duplicate_order_items_job(spark, small_dir)
     with pytest.raises(ValueError):
         normalization.collapse_order_items(items)
+
+
+def test_incremental_load_keeps_ids_and_is_repeatable(spark, small_dir):
+    from tidymart.functions.times import parse_utc_text
+    from tidymart.sources.tables import load_postal_lookup, load_table, table_path
+    from tidymart.streaming import incremental
+
+    model = os.path.join(tempfile.mkdtemp(prefix="incr-"), "model")
+    events = load_table(spark, small_dir, "web_events")
+    users = load_table(spark, small_dir, "shop_users")
+    lookup = load_postal_lookup(spark, table_path(small_dir, "postal_lookup"), named=False)
+    early = parse_utc_text("created_at") < F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    incremental.build_event_model(spark, users, events.where(early), lookup, model)
+    before = {tuple(r) for r in incremental.dimension_members(spark, model).collect()}
+    incremental.load_event_batch(spark, model, events.where(~early), lookup)
+    after = {tuple(r) for r in incremental.dimension_members(spark, model).collect()}
+    assert before <= after
+    for dim in ("browsers", "traffic_sources", "event_types"):
+        ids = sorted(r[1] for r in after if r[0] == dim)
+        assert ids == list(range(1, len(ids) + 1))
+    incremental.load_event_batch(spark, model, events.where(~early), lookup)
+    again = {tuple(r) for r in incremental.dimension_members(spark, model).collect()}
+    assert again == after
+    assert spark.read.parquet(os.path.join(model, "web_events")).count() == events.count()

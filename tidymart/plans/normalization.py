@@ -22,6 +22,7 @@ from tidymart.operators.rows import drop_columns
 from tidymart.operators.sessions import purchase_sessions
 from tidymart.plans.cleaning import (
     clean_orders,
+    clean_tables,
     clean_products_job,
     clean_users_job,
     clean_web_events_job,
@@ -34,9 +35,9 @@ from tidymart.plans.model import (
     FINAL_RELATIONSHIPS,
     FINAL_TABLES,
 )
-from tidymart.session import freeze, join_path, new_location
+from tidymart.session import join_path, new_location
 from tidymart.sources.sinks import ChecksFailed, read_tables, write_table
-from tidymart.sources.tables import load_table
+from tidymart.sources.tables import load_postal_lookup, load_table, load_tables, table_path
 
 ORDER_LINE_KEYS = ("order_id", "product_id")
 
@@ -128,14 +129,19 @@ def gate_final_model(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFr
 
     Blocking: a duplicate or null dimension id, a null dimension name, or an orphan on a
     dimension relationship. Orphans inherited from the raw data and long names are reported.
+    The two reports have one row per dimension and per relationship; they are collected once
+    and returned as small DataFrames for writing beside the model.
     """
-    constraints = freeze(dimension_constraints(tables))
-    keys = freeze(check_foreign_keys(tables, FINAL_RELATIONSHIPS))
-    blocking = constraints.where("duplicate_ids > 0 OR null_ids > 0 OR null_names > 0").collect()
-    dim_orphans = keys.where(F.col("parent_table").isin(list(DIMENSION_TABLES)) & ~F.col("passed")).collect()
+    constraints_df = dimension_constraints(tables)
+    keys_df = check_foreign_keys(tables, FINAL_RELATIONSHIPS)
+    constraints = constraints_df.collect()
+    keys = keys_df.collect()
+    blocking = [r for r in constraints if r.duplicate_ids or r.null_ids or r.null_names]
+    dim_orphans = [r for r in keys if r.parent_table in DIMENSION_TABLES and not r.passed]
     if blocking or dim_orphans:
         raise ChecksFailed(f"dimension checks failed: {blocking + dim_orphans}")
-    return constraints, keys
+    spark = constraints_df.sparkSession
+    return spark.createDataFrame(constraints, constraints_df.schema), spark.createDataFrame(keys, keys_df.schema)
 
 
 def write_final_model(spark: SparkSession, cleaned_dir: str, out_dir: str | None = None) -> str:
@@ -252,9 +258,14 @@ def normalize_shop_tables_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def check_final_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphans of the twelve final relationships, over a freshly written model."""
-    out_dir = write_final_model(spark, write_cleaned_layer(spark, data_dir))
-    return spark.read.parquet(join_path(out_dir, "_foreign_key_report"))
+    """Orphans of the twelve final relationships over the normalized tables.
+
+    The tables are the ones the normalization job writes, evaluated in place: each check
+    reads only the key columns it needs.
+    """
+    raw = load_tables(spark, data_dir, CLEANED_TABLES)
+    lookup = load_postal_lookup(spark, table_path(data_dir, "postal_lookup"), named=False)
+    return check_foreign_keys(normalize_tables(clean_tables(raw, lookup)), FINAL_RELATIONSHIPS)
 
 
 def order_items_with_details(final: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,35 +17,30 @@ from tidymart.functions.times import parse_utc_text
 from tidymart.operators import dimensions as dims
 from tidymart.plans.cleaning import clean_web_events
 from tidymart.plans.normalization import encode_web_events, traffic_source_dimension
-from tidymart.session import freeze, join_path, new_location
+from tidymart.session import join_path, new_location
 from tidymart.sources.sinks import write_table
 from tidymart.sources.tables import load_postal_lookup, load_table, table_path
 
 EVENT_DIMENSIONS = {"browsers": "browser", "traffic_sources": "traffic_source", "event_types": "event_type"}
 
 
-def load_event_batch(spark: SparkSession, model_dir: str, batch: DataFrame, lookup: DataFrame) -> dict[str, int]:
+def load_event_batch(spark: SparkSession, model_dir: str, batch: DataFrame, lookup: DataFrame) -> None:
     """Extend the event dimensions in ``model_dir`` and append the encoded ``batch``.
 
-    ``batch`` holds raw web-event rows. Returns the number of members and events appended.
+    ``batch`` holds raw web-event rows. Each append reads the files listed when its plan was
+    made, so it never sees its own output.
     """
-    added = {}
     extended = {}
     for dim_name, col in EVENT_DIMENSIONS.items():
         path = join_path(model_dir, dim_name)
         current = spark.read.parquet(path)
-        new_members = freeze(dims.extend_dimension(current, batch, col=col).join(current.select("id"), "id", "left_anti"))
-        added[dim_name] = new_members.count()
-        if added[dim_name]:
-            new_members.write.mode("append").parquet(path)
+        added = dims.extend_dimension(current, batch, col=col).join(current.select("id"), "id", "left_anti")
+        added.write.mode("append").parquet(path)
         extended[dim_name] = spark.read.parquet(path)
     events_path = join_path(model_dir, "web_events")
-    existing_ids = spark.read.parquet(events_path).select("id")
-    encoded = freeze(encode_web_events(clean_web_events(batch, lookup), extended).join(existing_ids, "id", "left_anti"))
-    added["web_events"] = encoded.count()
-    if added["web_events"]:
-        encoded.write.mode("append").parquet(events_path)
-    return added
+    existing_ids = spark.read.parquet(events_path).select("id").distinct()
+    encoded = encode_web_events(clean_web_events(batch, lookup), extended).join(existing_ids, "id", "left_anti")
+    encoded.write.mode("append").parquet(events_path)
 
 
 def build_event_model(spark: SparkSession, users: DataFrame, events: DataFrame, lookup: DataFrame, model_dir: str) -> None:
