@@ -19,7 +19,7 @@ from tidymart.session import freeze
 
 # Dimensions up to this many members are broadcast when encoding; beyond it the encoding
 # join shuffles on the key and AQE splits skewed keys.
-BROADCAST_MAX_MEMBERS = 2_000_000
+BROADCAST_MAX_MEMBERS = 500_000
 
 
 # Up to this many rows, dense ids come from one ordered window over the cached rows; the
@@ -63,12 +63,13 @@ def dense_ids(
 
 
 def dimension_members(values: DataFrame, col: str, name: str = "name") -> DataFrame:
-    """Distinct members (``__key``, ``name``) of a text column; nulls are skipped."""
-    return (
-        values.where(F.col(col).isNotNull())
-        .groupBy(member_key(col).alias("__key"))
-        .agg(F.min(col).alias(name))
-    )
+    """Distinct members (``__key``, ``name``) of a text column; nulls are skipped.
+
+    The distinct spellings come first, from a hash aggregation that combines rows map-side;
+    only that small set is grouped by member key to pick the smallest spelling.
+    """
+    spellings = values.where(F.col(col).isNotNull()).select(F.col(col).alias("__v")).distinct()
+    return spellings.groupBy(member_key("__v").alias("__key")).agg(F.min("__v").alias(name))
 
 
 def build_dimension(values: DataFrame, col: str, id_col: str = "id", name: str = "name") -> DataFrame:
