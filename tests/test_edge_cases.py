@@ -192,3 +192,17 @@ def test_child_count_mismatch(spark):
     items = spark.createDataFrame([(1,), (1,), (2,), (2,), (9,)], "order_id long")
     out = rows(audits.check_child_count(orders, items, "id", "order_id", "num_of_item"))
     assert out == [(2, 1, 2), (3, None, 0)]
+
+
+def test_retire_table_drops_table_keys_and_pointing_columns(spark):
+    from tidymart.operators.rows import retire_table
+
+    inv = spark.createDataFrame([(1, 10)], "id long, product_id long")
+    items = spark.createDataFrame([(5, 1, 10)], "id long, inventory_item_id long, product_id long")
+    products = spark.createDataFrame([(10,)], "id long")
+    rels = [Relationship("inventory_items", "product_id", "products"), Relationship("order_items", "inventory_item_id", "inventory_items"),
+            Relationship("order_items", "product_id", "products")]
+    tables, kept = retire_table({"inventory_items": inv, "order_items": items, "products": products}, rels, "inventory_items")
+    assert set(tables) == {"order_items", "products"}
+    assert tables["order_items"].columns == ["id", "product_id"] and tables["order_items"].count() == 1
+    assert kept == [rels[2]]

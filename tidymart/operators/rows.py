@@ -63,3 +63,17 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 100) -> DataFrame:
     if not order_by:
         raise ValueError("preview needs a total order")
     return sort_rows(df, order_by).limit(n)
+
+
+def retire_table(tables: Mapping[str, DataFrame], relationships: Sequence, name: str) -> tuple[dict[str, DataFrame], list]:
+    """Remove an untrusted table, the relationships touching it and the child columns that
+    point at it. Child rows stay. ``relationships`` holds objects with ``child``, ``column``
+    and ``parent`` attributes; the kept ones are returned alongside the tables."""
+    if name not in tables:
+        raise ValueError(f"no table named {name!r}")
+    out = {n: df for n, df in tables.items() if n != name}
+    for r in relationships:
+        if r.parent == name and r.child in out and r.column in out[r.child].columns:
+            out[r.child] = out[r.child].drop(r.column)
+    kept = [r for r in relationships if name not in (r.child, r.parent)]
+    return out, kept

@@ -298,3 +298,23 @@ def order_timeline_violations_job(spark: SparkSession, data_dir: str) -> DataFra
         .cast("bigint")
         .alias("shipped_without_time"),
     )
+
+
+def brand_spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand members written more than one way, to review the case and white-space merge.
+
+    Per member key (lower-cased, trailing spaces removed) of the raw brands: the name the
+    brand dimension keeps (smallest spelling), the largest spelling, the number of distinct
+    spellings and of products. Spellings are counted first (hash aggregation), then grouped.
+    """
+    from tidymart.functions.text import member_key
+
+    products = load_table(spark, data_dir, "products").where(F.col("brand").isNotNull())
+    per_spelling = products.groupBy("brand").agg(F.count(F.lit(1)).alias("n"))
+    members = per_spelling.groupBy(member_key("brand").alias("__key")).agg(
+        F.min("brand").alias("brand"),
+        F.max("brand").alias("other_spelling"),
+        F.count(F.lit(1)).cast("bigint").alias("spellings"),
+        F.sum("n").cast("bigint").alias("products"),
+    )
+    return members.where(F.col("spellings") > 1).select("brand", "other_spelling", "spellings", "products")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidymart.operators import dimensions as dims
 from tidymart.operators.audits import check_constraints, check_foreign_keys
 from tidymart.operators.duplicates import collapse_duplicates, find_duplicates
-from tidymart.operators.rows import drop_columns
+from tidymart.operators.rows import drop_columns, retire_table
 from tidymart.operators.sessions import purchase_sessions
 from tidymart.plans.cleaning import (
     clean_orders,
@@ -30,6 +30,7 @@ from tidymart.plans.cleaning import (
 )
 from tidymart.plans.model import (
     ADDED_TRAFFIC_SOURCES,
+    RAW_RELATIONSHIPS,
     CLEANED_TABLES,
     DIMENSION_TABLES,
     FINAL_RELATIONSHIPS,
@@ -91,6 +92,7 @@ def normalize_tables(cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The 13 final tables as DataFrames over the cleaned layer (dimensions materialized)."""
     if "quantity" in cleaned["order_items"].columns:
         raise ValueError("order_items already has a quantity column; it has been collapsed before")
+    cleaned, _ = retire_table(cleaned, RAW_RELATIONSHIPS, "inventory_items")
     d = build_dimensions(cleaned["products"], cleaned["shop_users"], cleaned["web_events"])
     return {
         "distribution_centers": cleaned["distribution_centers"],

@@ -44,3 +44,25 @@ def event_type_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("session_id").cast("bigint").alias("sessions"),
         F.count_distinct("user_id").cast("bigint").alias("users"),
     )
+
+
+def session_path_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a purchase session did before its final purchase: distinct events, product views
+    and cart events with a sequence number below the final purchase's.
+
+    One window over the session finds the final purchase; the aggregation after it reuses the
+    window's partitioning, so the events are shuffled once.
+    """
+    from pyspark.sql import Window
+
+    events = load_table(spark, data_dir, "web_events").where(F.col("session_id").isNotNull())
+    session = Window.partitionBy(*ops.SESSION_KEYS)
+    last = F.max(F.when(ops.is_purchase(), F.col("sequence_number"))).over(session)
+    rows = events.withColumn("__end", last).where(F.col("__end").isNotNull())
+    before = F.col("sequence_number") < F.col("__end")
+    kind = F.lower(F.col("event_type"))
+    return rows.groupBy(*ops.SESSION_KEYS).agg(
+        F.count_distinct(F.when(before, F.col("id"))).cast("bigint").alias("events_before_purchase"),
+        F.count_distinct(F.when(before & (kind == "product"), F.col("id"))).cast("bigint").alias("product_views"),
+        F.count_distinct(F.when(before & (kind == "cart"), F.col("id"))).cast("bigint").alias("cart_events"),
+    )
