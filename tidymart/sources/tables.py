@@ -42,7 +42,7 @@ def load_table(
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -74,9 +74,11 @@ def load_postal_lookup(
     if fmt == "parquet":
         df = reader.parquet(path)
     elif fmt == "tsv":
-        df = reader.options(sep="\t", header=False, quote="", escape="").csv(path)
+        df = reader.options(
+            sep="\t", header=False, quote="", escape="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ).csv(path)
     elif fmt == "csv":
-        df = reader.option("header", True).csv(path)
+        df = reader.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     if named:
