@@ -38,8 +38,12 @@ def load_event_batch(spark: SparkSession, model_dir: str, batch: DataFrame, look
         added.write.mode("append").parquet(path)
         extended[dim_name] = spark.read.parquet(path)
     events_path = join_path(model_dir, "web_events")
-    existing_ids = spark.read.parquet(events_path).select("id").distinct()
-    encoded = encode_web_events(clean_web_events(batch, lookup), extended).join(existing_ids, "id", "left_anti")
+    cleaned = clean_web_events(batch, lookup)
+    # Copies of an event share its time, so only events from the batch's earliest time on can
+    # already hold one of its ids; the filter reaches the scan of the stored events.
+    since = cleaned.agg(F.min("created_at")).scalar()
+    existing_ids = spark.read.parquet(events_path).where(F.col("created_at") >= since).select("id").distinct()
+    encoded = encode_web_events(cleaned, extended).join(existing_ids, "id", "left_anti")
     encoded.write.mode("append").parquet(events_path)
 
 
