@@ -62,6 +62,7 @@ def read_purchase_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_purchase_sessions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the web events under ``data_dir`` into the session table and return it."""
     base = out_dir or new_location(spark, "stream-purchase-sessions")
-    query = start_purchase_sessions(spark, table_path(data_dir, "web_events"), base, join_path(base, "_checkpoint"))
+    table = join_path(base, "start_to_end_purchase_events")
+    query = start_purchase_sessions(spark, table_path(data_dir, "web_events"), table, join_path(base, "_checkpoint"))
     query.awaitTermination()
-    return read_purchase_sessions(spark, base)
+    return read_purchase_sessions(spark, table)
