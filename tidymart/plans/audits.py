@@ -318,3 +318,24 @@ def brand_spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame
         F.sum("n").cast("bigint").alias("products"),
     )
     return members.where(F.col("spellings") > 1).select("brand", "other_spelling", "spellings", "products")
+
+
+def order_copy_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order field copied into order lines: joined lines, lines whose copy differs from
+    the order (null against non-null differs, two nulls agree, times compared as parsed
+    values) and lines whose copy is null while the order's is not."""
+    compared = compare_items_with_orders_job(spark, data_dir)
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for i, c in enumerate(ORDER_FIELDS):
+        child, parent = F.col(f"child_{c}"), F.col(f"parent_{c}")
+        aggs.append(F.count_if(~child.eqNullSafe(parent)).alias(f"__d{i}"))
+        aggs.append(F.count_if(child.isNull() & parent.isNotNull()).alias(f"__z{i}"))
+    wide = compared.agg(*aggs)
+    stacked = ", ".join(f"'{c}', __d{i}, __z{i}" for i, c in enumerate(ORDER_FIELDS))
+    long = wide.selectExpr("__n", f"stack({len(ORDER_FIELDS)}, {stacked}) as (column_name, d, z)")
+    return long.select(
+        "column_name",
+        F.col("__n").cast("bigint").alias("joined_rows"),
+        F.col("d").cast("bigint").alias("differing_rows"),
+        F.col("z").cast("bigint").alias("null_copies"),
+    )
