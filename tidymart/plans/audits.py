@@ -339,3 +339,21 @@ def order_copy_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("d").cast("bigint").alias("differing_rows"),
         F.col("z").cast("bigint").alias("null_copies"),
     )
+
+
+def sold_at_repair_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock units with no sold time that an order line sold and whose order shipped: the
+    earliest such ship time is proposed as the sold time. One row per unit, with the number
+    of shipped lines pointing at it."""
+    inventory = load_table(spark, data_dir, "inventory_items")
+    items = load_table(spark, data_dir, "order_items")
+    orders = clean_orders(load_table(spark, data_dir, "shop_orders"))
+    unsold = inventory.where(F.col("sold_at").isNull()).select(F.col("id").alias("inventory_item_id"), "product_id")
+    shipped = orders.where(F.col("shipped_at").isNotNull()).select(F.col("id").alias("order_id"), "shipped_at")
+    lines = items.select("inventory_item_id", "order_id").join(shipped, "order_id", "inner")
+    per_unit = lines.groupBy("inventory_item_id").agg(
+        F.min("shipped_at").alias("proposed_sold_at"), F.count(F.lit(1)).cast("bigint").alias("shipped_lines")
+    )
+    return unsold.join(per_unit, "inventory_item_id", "inner").select(
+        "inventory_item_id", "product_id", "proposed_sold_at", "shipped_lines"
+    )
