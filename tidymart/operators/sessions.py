@@ -30,6 +30,7 @@ SESSION_COLUMNS = (
 
 
 def is_purchase(event_type: str = "event_type", purchase: str = PURCHASE) -> Column:
+    """True for rows whose event type is the purchase type, in any case."""
     return F.lower(F.col(event_type)) == purchase.lower()
 
 

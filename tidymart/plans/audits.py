@@ -52,6 +52,7 @@ INVENTORY_COPIES = (
 
 
 def check_inventory_product_dependency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does product_id fix each product copy (and cost) in the stock table? The case for dropping the copies."""
     return audits.check_dependency(load_table(spark, data_dir, "inventory_items"), "product_id", INVENTORY_COPIES)
 
 
@@ -59,10 +60,12 @@ ORDER_COPIES = ("user_id", "status", "shipped_at", "delivered_at", "returned_at"
 
 
 def check_order_item_dependency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does order_id fix each order field copied into order lines? The case for dropping the copies."""
     return audits.check_dependency(load_table(spark, data_dir, "order_items"), "order_id", ORDER_COPIES)
 
 
 def items_created_after_shipping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose creation time is later than their ship time, among lines with both times."""
     items = repair.parse_utc_timestamps(load_table(spark, data_dir, "order_items"), ["created_at", "shipped_at"])
     return audits.check_time_order(items, "created_at", "shipped_at").select(
         "with_both", F.col("violations").alias("created_after_shipped")
@@ -70,6 +73,7 @@ def items_created_after_shipping_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def order_item_count_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stored num_of_item differs from their number of order lines (0 when none)."""
     orders = load_table(spark, data_dir, "shop_orders")
     items = load_table(spark, data_dir, "order_items")
     return audits.check_child_count(orders, items, "id", "order_id", "num_of_item").select(
@@ -78,6 +82,7 @@ def order_item_count_mismatches_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def foreign_key_impact_job(spark: SparkSession, data_dir: str, table: str = "inventory_items") -> DataFrame:
+    """The declared relationships touching ``table`` and the child rows using each, before it is retired."""
     names = {t for r in RAW_RELATIONSHIPS for t in (r.child, r.parent) if table in (r.child, r.parent)}
     return audits.foreign_key_impact(load_tables(spark, data_dir, names), RAW_RELATIONSHIPS, table)
 
@@ -100,10 +105,12 @@ def profile_raw_columns_job(spark: SparkSession, data_dir: str, approx: bool = F
 
 
 def approx_profile_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw column profile with sketch-based distinct counts, for tables too large to count exactly."""
     return profile_raw_columns_job(spark, data_dir, approx=True)
 
 
 def sale_price_redundancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a line's sale price equals its product's retail price: the case for dropping sale_price."""
     return aggregates.redundancy_pct(
         load_table(spark, data_dir, "order_items"),
         load_table(spark, data_dir, "products"),
@@ -115,6 +122,7 @@ def sale_price_redundancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsold_inventory_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock units with no sold time that were ordered, and ordered and shipped: can sold_at be trusted?"""
     return aggregates.unsold_counts(
         load_table(spark, data_dir, "inventory_items"),
         load_table(spark, data_dir, "order_items"),
@@ -123,6 +131,7 @@ def unsold_inventory_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sold_at_inconsistency_pct_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipped share, in percent, of stock units ordered but not marked sold."""
     return aggregates.inconsistency_pct(unsold_inventory_counts_job(spark, data_dir))
 
 
@@ -138,6 +147,7 @@ def cost_imputation_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_cost_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stock units whose cost is missing, before repair."""
     return rows.null_rows(load_table(spark, data_dir, "inventory_items"), "cost")
 
 
@@ -146,16 +156,19 @@ BEST_SELLER_ID = 10000000001
 
 
 def inventory_for_product_job(spark: SparkSession, data_dir: str, product_id: int = BEST_SELLER_ID) -> DataFrame:
+    """Every raw stock unit of one product, showing that its copies repeat the product row."""
     return rows.lookup_rows(load_table(spark, data_dir, "inventory_items"), "product_id", product_id)
 
 
 def sentinel_postal_keys_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (postal code, city, country) of users whose city is a sentinel text, before repair."""
     return aggregates.distinct_sentinel_keys(
         load_table(spark, data_dir, "shop_users"), "city", ["postal_code", "city", "country"]
     )
 
 
 def sentinel_postal_keys_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (postal code, city, state) of web events whose city is a sentinel text, before repair."""
     return aggregates.distinct_sentinel_keys(
         load_table(spark, data_dir, "web_events"), "city", ["postal_code", "city", "state"]
     )
@@ -221,10 +234,12 @@ def compare_items_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def compare_items_with_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line's copies of order fields next to its order's values."""
     return compare_items_with_orders(load_table(spark, data_dir, "order_items"), load_table(spark, data_dir, "shop_orders"))
 
 
 def preview_item_order_comparison_job(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` lines with the smallest ids of the line-versus-order comparison, in id order."""
     return rows.preview(compare_items_with_orders_job(spark, data_dir), ["item_id"], n)
 
 

@@ -67,10 +67,12 @@ def clean_web_events(events: DataFrame, lookup: DataFrame, strict: bool = True)
 
 
 def clean_orders(orders: DataFrame, strict: bool = True) -> DataFrame:
+    """Parse the four text times of orders; every other column is unchanged."""
     return repair.parse_utc_timestamps(orders, TIME_COLUMNS["shop_orders"], strict)
 
 
 def clean_order_items(items: DataFrame, strict: bool = True) -> DataFrame:
+    """Parse the four text times of order lines; repeated lines are kept."""
     return repair.parse_utc_timestamps(items, TIME_COLUMNS["order_items"], strict)
 
 
@@ -140,18 +142,22 @@ def clean_inventory_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned users: sentinel cities repaired within the user's country, times parsed."""
     return clean_users(load_table(spark, data_dir, "shop_users"), _lookup(spark, data_dir))
 
 
 def clean_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders: text times parsed."""
     return clean_orders(load_table(spark, data_dir, "shop_orders"))
 
 
 def clean_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned order lines: text times parsed."""
     return clean_order_items(load_table(spark, data_dir, "order_items"))
 
 
 def clean_web_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned web events: sentinel cities repaired by postal code and state, times parsed."""
     return clean_web_events(load_table(spark, data_dir, "web_events"), _lookup(spark, data_dir))
 
 
@@ -189,6 +195,7 @@ def clean_shop_tables_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def cleaned_layer_summary(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """(table_name, rows_in, rows_out) of a written cleaned layer, counted from the raw and written files."""
     frames = []
     for name in CLEANED_TABLES:
         rows_in = load_table(spark, data_dir, name).select(F.count(F.lit(1)).alias("rows_in"))

@@ -65,6 +65,7 @@ def build_dimensions(products: DataFrame, users: DataFrame, events: DataFrame) -
 
 
 def encode_products(products: DataFrame, d: Mapping[str, DataFrame]) -> DataFrame:
+    """Products with category, brand and department replaced by dimension ids."""
     out = dims.encode_foreign_key(products, "category", d["categories"], "category_id")
     out = dims.encode_foreign_key(out, "brand", d["brands"], "brand_id")
     out = dims.encode_foreign_key(out, "department", d["departments"], "department_id")
@@ -72,11 +73,13 @@ def encode_products(products: DataFrame, d: Mapping[str, DataFrame]) -> DataFram
 
 
 def encode_users(users: DataFrame, d: Mapping[str, DataFrame]) -> DataFrame:
+    """Users with the traffic source replaced by its dimension id."""
     out = dims.encode_foreign_key(users, "traffic_source", d["traffic_sources"], "traffic_source_id")
     return drop_columns(out, ["traffic_source"])
 
 
 def encode_web_events(events: DataFrame, d: Mapping[str, DataFrame]) -> DataFrame:
+    """Web events with browser, traffic source and event type replaced by dimension ids."""
     out = dims.encode_foreign_key(events, "browser", d["browsers"], "browser_id")
     out = dims.encode_foreign_key(out, "traffic_source", d["traffic_sources"], "traffic_source_id")
     out = dims.encode_foreign_key(out, "event_type", d["event_types"], "event_type_id")
@@ -195,30 +198,37 @@ def _one_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def brand_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands dimension of the cleaned products."""
     return _one_dimension(spark, data_dir, "brands")
 
 
 def category_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories dimension of the cleaned products."""
     return _one_dimension(spark, data_dir, "categories")
 
 
 def department_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments dimension of the cleaned products."""
     return _one_dimension(spark, data_dir, "departments")
 
 
 def traffic_source_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic source dimension shared by users and web events."""
     return _one_dimension(spark, data_dir, "traffic_sources")
 
 
 def browser_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The browsers dimension of the web events."""
     return _one_dimension(spark, data_dir, "browsers")
 
 
 def event_type_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event types dimension of the web events."""
     return _one_dimension(spark, data_dir, "event_types")
 
 
 def encode_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned products with their text attributes replaced by dimension ids."""
     products = clean_products_job(spark, data_dir)
     d = {
         "categories": dims.build_dimension(products, "category"),
@@ -229,25 +239,30 @@ def encode_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned users with the traffic source replaced by its dimension id."""
     d = {"traffic_sources": _one_dimension(spark, data_dir, "traffic_sources")}
     return encode_users(clean_users_job(spark, data_dir), d)
 
 
 def encode_web_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned web events with browser, traffic source and event type replaced by ids."""
     d = {n: _one_dimension(spark, data_dir, n) for n in ("traffic_sources", "browsers", "event_types")}
     return encode_web_events(clean_web_events_job(spark, data_dir), d)
 
 
 def collapse_duplicate_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final order lines: one per (order, product), lowest id, with a quantity."""
     return collapse_order_items(load_table(spark, data_dir, "order_items"))
 
 
 def list_duplicate_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each surplus line of an (order, product) pair with its position by id, before collapsing."""
     items = load_table(spark, data_dir, "order_items")
     return find_duplicates(items, ORDER_LINE_KEYS, order_by="id").select("id", *ORDER_LINE_KEYS, "row_num")
 
 
 def check_dimension_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary key, unique, not-null and length checks of the six dimensions."""
     return dimension_constraints(_dims_from_raw(spark, data_dir))
 
 
@@ -304,6 +319,7 @@ def order_items_with_details(final: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def order_items_with_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final order lines with product and order details read back through their keys."""
     products = clean_products_job(spark, data_dir)
     d = {
         "categories": dims.build_dimension(products, "category"),

@@ -16,23 +16,28 @@ def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start-to-purchase session table of the web events."""
     return ops.purchase_sessions(timed_events(spark, data_dir))
 
 
 def avg_time_to_purchase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of purchase sessions and the mean and total seconds to purchase."""
     return ops.avg_time_to_purchase(purchase_sessions_job(spark, data_dir))
 
 
 def avg_time_to_purchase_by_traffic_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean seconds to purchase per traffic source of the session's first event."""
     sessions = ops.session_traffic_sources(timed_events(spark, data_dir)).where("purchased")
     return ops.avg_time_to_purchase(sessions, ["traffic_source"]).select("traffic_source", "sessions", "avg_time_taken")
 
 
 def session_conversion_by_traffic_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sessions with a purchase, per traffic source of the session's first event."""
     return ops.conversion_by(ops.session_traffic_sources(timed_events(spark, data_dir)), "traffic_source")
 
 
 def time_to_purchase_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact session count and approximate median, 90th and 99th percentile of seconds to purchase."""
     return ops.time_quantiles(purchase_sessions_job(spark, data_dir))
 
 

@@ -20,6 +20,7 @@ POSTAL_COLUMN_NAMES = {
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path of table ``name`` under ``data_dir`` for the given format."""
     suffix = {"parquet": ".parquet", "csv": ".csv", "tsv": ".tsv"}.get(fmt, "")
     return join_path(data_dir, name + suffix)
 

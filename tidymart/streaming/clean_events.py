@@ -73,6 +73,7 @@ def stream_clean_web_events_job(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def cleaned_schema(spark: SparkSession):
+    """Schema of the cleaned web events: the raw schema with created_at as timestamp_ntz."""
     from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
     return StructType(

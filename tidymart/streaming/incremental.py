@@ -60,6 +60,7 @@ def build_event_model(spark: SparkSession, users: DataFrame, events: DataFrame,
 
 
 def dimension_members(spark: SparkSession, model_dir: str) -> DataFrame:
+    """(dimension, id, name) of the three event dimensions stored in ``model_dir``."""
     frames = [
         spark.read.parquet(join_path(model_dir, n)).select(F.lit(n).alias("dimension"), "id", "name")
         for n in EVENT_DIMENSIONS
