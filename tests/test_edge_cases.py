@@ -206,3 +206,17 @@ def test_retire_table_drops_table_keys_and_pointing_columns(spark):
     assert set(tables) == {"order_items", "products"}
     assert tables["order_items"].columns == ["id", "product_id"] and tables["order_items"].count() == 1
     assert kept == [rels[2]]
+
+
+def test_numbering_splits_a_hot_group(spark):
+    from tidymart.operators.duplicates import number_within_groups
+
+    hot = spark.range(0, 3000, numPartitions=6).select(
+        (F.col("id") * 7 % 3001).alias("id"), F.lit(1).cast("long").alias("order_id"), F.lit(9).cast("long").alias("product_id")
+    )
+    cold = spark.createDataFrame([(5000, 2, 1), (5001, 2, 1), (5002, 3, None)], "id long, order_id long, product_id long")
+    numbered = number_within_groups(hot.unionByName(cold).repartition(5), ["order_id", "product_id"])
+    got = {(r.order_id, r.product_id, r.id): r.row_num for r in numbered.collect()}
+    hot_ids = sorted(r.id for r in hot.collect())
+    assert all(got[(1, 9, i)] == n for n, i in enumerate(hot_ids, 1))
+    assert got[(2, 1, 5000)] == 1 and got[(2, 1, 5001)] == 2 and got[(3, None, 5002)] == 1

@@ -11,11 +11,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidymart.session import freeze
+
+
+def number_within_groups(df: DataFrame, keys: Sequence[str], order_by: str = "id", name: str = "row_num") -> DataFrame:
+    """Number the rows of each key group 1, 2, ... by ascending ``order_by`` (nulls first),
+    without holding any group in one task.
+
+    Rows are range-partitioned and sorted on (keys, order_by), so a large group is split
+    across partitions. Each partition counts its slice of every group; offsets per (group,
+    partition) come from a window over those counts, which has at most one row per
+    partition for any group. The tagged rows are checkpointed first, so the counts and the
+    positions come from one partitioning.
+    """
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order_by).asc_nulls_first()]
+    tagged = freeze(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"__part": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()})
+    )
+    counts = tagged.groupBy("__part", *keys).agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).select(
+        F.col("__part").alias("__opart"), *[F.col(k).alias(f"__o_{k}") for k in keys], "__offset", "__first"
+    )
+    cond = F.col("__part") == F.col("__opart")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+    joined = tagged.join(offsets, cond, "inner")
+    position = (F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("bigint")
+    return joined.withColumn(name, position).select(*df.columns, name)
+
 
 def find_duplicates(df: DataFrame, keys: Sequence[str], order_by: str = "id", name: str = "row_num") -> DataFrame:
-    """Each surplus row of a key group with its position (2, 3, ...) by ascending ``order_by``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc_nulls_first())
-    return df.withColumn(name, F.row_number().over(w).cast("bigint")).where(F.col(name) > 1)
+    """Each surplus row of a key group with its position (2, 3, ...) by ascending ``order_by``.
+
+    Only groups with more than one row are numbered: a hash aggregation (combined map-side)
+    finds them first, so single rows never take part in the numbering.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size")).where(F.col("__size") > 1)
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__s_{k}"))
+        cond = term if cond is None else cond & term
+    repeated = df.join(sizes.select(*[F.col(k).alias(f"__s_{k}") for k in keys]), cond, "left_semi")
+    return number_within_groups(repeated, keys, order_by, name).where(F.col(name) > 1)
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: str = "id") -> DataFrame:

@@ -55,15 +55,19 @@ def session_path_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a purchase session did before its final purchase: distinct events, product views
     and cart events with a sequence number below the final purchase's.
 
-    One window over the session finds the final purchase; the aggregation after it reuses the
-    window's partitioning, so the events are shuffled once.
+    The final purchase of each session comes from a partial aggregation; joining it back to
+    the events is the only step that meets a whole session, and adaptive execution splits a
+    session too large for one task.
     """
-    from pyspark.sql import Window
-
     events = load_table(spark, data_dir, "web_events").where(F.col("session_id").isNotNull())
-    session = Window.partitionBy(*ops.SESSION_KEYS)
-    last = F.max(F.when(ops.is_purchase(), F.col("sequence_number"))).over(session)
-    rows = events.withColumn("__end", last).where(F.col("__end").isNotNull())
+    ends = (
+        events.groupBy(*ops.SESSION_KEYS)
+        .agg(F.max(F.when(ops.is_purchase(), F.col("sequence_number"))).alias("__end"))
+        .where(F.col("__end").isNotNull())
+        .select(*[F.col(k).alias(f"__e_{k}") for k in ops.SESSION_KEYS], "__end")
+    )
+    cond = F.col("user_id").eqNullSafe(F.col("__e_user_id")) & (F.col("session_id") == F.col("__e_session_id"))
+    rows = events.join(ends, cond, "inner")
     before = F.col("sequence_number") < F.col("__end")
     kind = F.lower(F.col("event_type"))
     return rows.groupBy(*ops.SESSION_KEYS).agg(
