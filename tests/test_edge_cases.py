@@ -220,3 +220,18 @@ def test_numbering_splits_a_hot_group(spark):
     hot_ids = sorted(r.id for r in hot.collect())
     assert all(got[(1, 9, i)] == n for n, i in enumerate(hot_ids, 1))
     assert got[(2, 1, 5000)] == 1 and got[(2, 1, 5001)] == 2 and got[(3, None, 5002)] == 1
+
+
+def test_deduplicate_and_group_counts(spark):
+    df = spark.createDataFrame([(7, 1, "c"), (3, 1, "a"), (5, 1, "b"), (8, None, "x"), (9, None, "y")], "id long, k long, v string")
+    assert rows(duplicates.deduplicate(df, ["k"])) == srt([(3, 1, "a"), (8, None, "x")])
+    counted = duplicates.attach_group_count(df, ["k"])
+    assert rows(counted, "id", "quantity") == [(3, 3), (5, 3), (7, 3), (8, 2), (9, 2)]
+
+
+def test_constraints_find_planted_violations(spark):
+    dim = spark.createDataFrame([(1, "Acme"), (1, "acme "), (2, None), (None, "x" * 300)], "id long, name string")
+    r = audits.check_constraints(dim).first()
+    assert (r.rows, r.duplicate_ids, r.null_ids, r.null_names, r.duplicate_names, r.long_names, r.passed) == (4, 1, 1, 1, 2, 1, False)
+    clean = spark.createDataFrame([(1, "Acme"), (2, "Zed")], "id long, name string")
+    assert audits.check_constraints(clean).first().passed

@@ -182,23 +182,41 @@ def check_constraints(
     shared), long_names, passed.
 
     With ``table`` (a column naming the table of each row) one pass checks many tables and
-    returns one row per table; group sizes come from two windows, then one aggregation.
+    returns one row per table. Group sizes come from aggregations combined map-side; the
+    per-table results are joined on the table name.
     """
-    group = [table] if table else []
-    ids = F.count(F.lit(1)).over(Window.partitionBy(*group, primary_key))
-    keys = F.count(F.lit(1)).over(Window.partitionBy(*group, member_key(unique)))
-    sized = df.select(*group, primary_key, unique, ids.alias("__id_n"), keys.alias("__key_n"))
-    grouped = sized.groupBy(*group) if group else sized.groupBy()
-    row = grouped.agg(
+    group = [F.col(table)] if table else [F.lit("").alias("__table")]
+    tname = table or "__table"
+    base = df.groupBy(*group).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_distinct(F.when(F.col(primary_key).isNotNull() & (F.col("__id_n") > 1), F.col(primary_key)))
-        .cast("bigint")
-        .alias("duplicate_ids"),
         F.count_if(F.col(primary_key).isNull()).cast("bigint").alias("null_ids"),
         F.count_if(F.col(unique).isNull()).cast("bigint").alias("null_names"),
-        F.count_if(F.col(unique).isNotNull() & (F.col("__key_n") > 1)).cast("bigint").alias("duplicate_names"),
         F.count_if(F.length(unique) > max_length).cast("bigint").alias("long_names"),
     )
+    ids = (
+        df.where(F.col(primary_key).isNotNull())
+        .groupBy(*group, primary_key)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy(tname)
+        .agg(F.count_if(F.col("__n") > 1).cast("bigint").alias("duplicate_ids"))
+    )
+    names = (
+        df.where(F.col(unique).isNotNull())
+        .groupBy(*group, member_key(unique).alias("__key"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy(tname)
+        .agg(F.coalesce(F.sum(F.when(F.col("__n") > 1, F.col("__n"))), F.lit(0)).cast("bigint").alias("duplicate_names"))
+    )
+    zero = F.lit(0).cast("bigint")
+    row = base.join(ids, tname, "left").join(names, tname, "left").select(
+        *([tname] if table else []),
+        "rows",
+        F.coalesce("duplicate_ids", zero).alias("duplicate_ids"),
+        "null_ids",
+        "null_names",
+        F.coalesce("duplicate_names", zero).alias("duplicate_names"),
+        "long_names",
+    )
     ok = reduce(lambda a, b: a & b, [F.col(c) == 0 for c in ("duplicate_ids", "null_ids", "null_names", "duplicate_names", "long_names")])
     return row.withColumn("passed", ok)
 

@@ -59,14 +59,30 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], order_by: str = "id", na
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: str = "id") -> DataFrame:
-    """Keep the first row of each key group by ascending ``order_by``; all columns kept."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc_nulls_first())
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    """Keep the first row of each key group by ascending ``order_by``; all columns kept.
+
+    The survivor is the smallest (order_by, other columns) struct of the group, taken by an
+    aggregation that combines rows map-side; ties on ``order_by`` resolve the same way on
+    every run.
+    """
+    rest = [c for c in df.columns if c not in keys and c != order_by]
+    first = F.min(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("__first")
+    out = df.groupBy(*keys).agg(first)
+    return out.select(*keys, "__first.*").select(*df.columns)
 
 
 def attach_group_count(df: DataFrame, keys: Sequence[str], name: str = "quantity") -> DataFrame:
-    """Write the number of rows of each key group onto every row of the group."""
-    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    """Write the number of rows of each key group onto every row of the group.
+
+    Counts come from a map-side-combined aggregation joined back on the keys (null keys
+    match), so a large group is never gathered into one task.
+    """
+    counts = df.groupBy(*[F.col(k).alias(f"__g_{k}") for k in keys]).agg(F.count(F.lit(1)).alias(name))
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"__g_{k}"))
+        cond = term if cond is None else cond & term
+    return df.join(counts, cond, "inner").select(*df.columns, name)
 
 
 def collapse_duplicates(
