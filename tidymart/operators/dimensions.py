@@ -33,6 +33,7 @@ def dense_ids(
     id_col: str = "id",
     start: int | Column = 1,
     small_rows: int = SMALL_DIMENSION_ROWS,
+    known_small: bool = False,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of the unique ``order_col``.
 
@@ -42,8 +43,13 @@ def dense_ids(
     partition is counted and per-partition offsets (one row per partition, broadcast) turn
     local positions into global ids. Those sorted, tagged rows are checkpointed before
     counting, so counts and ids come from the same partitioning even if a stage reruns.
+    ``known_small`` skips the count when the caller already bounds the input, for example
+    a literal list of names.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
+    if known_small:
+        rank = F.row_number().over(Window.orderBy(F.col(order_col)))
+        return df.withColumn(id_col, (start_col + rank - 1).cast("bigint"))
     cached = df.cache()
     if is_small(cached, small_rows):
         rank = F.row_number().over(Window.orderBy(F.col(order_col)))
@@ -104,7 +110,8 @@ def extend_dimension(
     present = dim.select(member_key(name).alias("__key"))
     absent = new.join(present, "__key", "left_anti")
     top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
-    added = dense_ids(absent, "__order", id_col, start=top + F.lit(1)).select(id_col, name)
+    bounded = not isinstance(names, DataFrame)
+    added = dense_ids(absent, "__order", id_col, start=top + F.lit(1), known_small=bounded).select(id_col, name)
     return dim.select(id_col, name).unionByName(added)
 
 
