@@ -70,11 +70,12 @@ def test_purchase_sessions_stream_matches_batch(spark, small_dir, stream_dirs):
     files = _arrival_files(small_dir)
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
     _drop(src, files[:2], 0)
-    start_purchase_sessions(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_purchase_sessions(spark, src, out, ckpt, max_files_per_trigger=1, compact_every=3).awaitTermination()
     first = read_purchase_sessions(spark, out).count()
     _drop(src, files[2:], 2)
-    start_purchase_sessions(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    start_purchase_sessions(spark, src, out, ckpt).awaitTermination()
+    start_purchase_sessions(spark, src, out, ckpt, max_files_per_trigger=1, compact_every=3).awaitTermination()
+    start_purchase_sessions(spark, src, out, ckpt, compact_every=3).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "snapshots"))
     got = read_purchase_sessions(spark, out)
     batch = purchase_sessions(parse_utc_timestamps(load_table(spark, small_dir, "web_events"), ["created_at"]))
     assert first <= batch.count()
