@@ -12,20 +12,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Outputs and checkpoints must live where every executor can read them, so the folder
-    comes from the session. Only a local-mode session without one gets a private folder.
+    comes from the session: its ``spark.checkpoint.dir`` setting, or the checkpoint folder
+    already registered with the SparkContext. Only a local-mode session with neither gets
+    a private folder, registered as its checkpoint folder; a cluster session without one is
+    an error.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        folder = tempfile.mkdtemp(prefix="tidymart-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidymart-"))
+        folder = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
