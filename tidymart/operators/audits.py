@@ -141,35 +141,46 @@ def foreign_key_impact(
     )
 
 
-def check_primary_key(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row: rows, null_ids, repeated_ids, surplus_rows, exact_repeat_rows, passed.
+_PK_MEASURES = ("rows", "null_ids", "repeated_ids", "surplus_rows", "exact_repeat_rows")
 
-    exact_repeat_rows counts rows beyond the first among rows equal in every column.
-    """
+
+def primary_key_parts(df: DataFrame, key: str = "id", table: str = "") -> DataFrame:
+    """Partial key measures of one table as rows of (table_name, measures...); summing them
+    per table gives ``check_primary_key``. Each part is a map-side-combined aggregation."""
+    def part(frame: DataFrame, **cols) -> DataFrame:
+        return frame.select(
+            F.lit(table).alias("table_name"),
+            *[(cols[m] if m in cols else F.lit(0)).cast("bigint").alias(m) for m in _PK_MEASURES],
+        )
+
+    base = df.agg(F.count(F.lit(1)).alias("r"), F.count_if(F.col(key).isNull()).alias("z"))
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     keys = per_key.agg(
-        F.count_if(F.col("n") > 1).alias("repeated_ids"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).alias("surplus_rows"),
-    )
-    exact = (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("exact_repeat_rows"))
-    )
-    base = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(key).isNull()).alias("null_ids"))
-    row = base.select(
-        "rows",
-        "null_ids",
-        keys.select("repeated_ids").scalar().alias("repeated_ids"),
-        keys.select("surplus_rows").scalar().alias("surplus_rows"),
-        exact.select("exact_repeat_rows").scalar().alias("exact_repeat_rows"),
+        F.count_if(F.col("n") > 1).alias("k"),
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).alias("s"),
     )
-    return row.select(
-        *[F.col(c).cast("bigint").alias(c) for c in ("rows", "null_ids", "repeated_ids", "surplus_rows", "exact_repeat_rows")],
-        ((F.col("null_ids") == 0) & (F.col("repeated_ids") == 0)).alias("passed"),
+    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("e"))
+    return (
+        part(base, rows=F.col("r"), null_ids=F.col("z"))
+        .unionByName(part(keys, repeated_ids=F.col("k"), surplus_rows=F.col("s")))
+        .unionByName(part(exact, exact_repeat_rows=F.col("e")))
     )
 
 
+def sum_primary_key_parts(parts: DataFrame) -> DataFrame:
+    """One row per table from ``primary_key_parts`` rows, with ``passed``."""
+    out = parts.groupBy("table_name").agg(*[F.sum(m).cast("bigint").alias(m) for m in _PK_MEASURES])
+    return out.withColumn("passed", (F.col("null_ids") == 0) & (F.col("repeated_ids") == 0))
+
+
+def check_primary_key(df: DataFrame, key: str = "id") -> DataFrame:
+    """One row: rows, null_ids, repeated_ids, surplus_rows, exact_repeat_rows, passed.
+
+    exact_repeat_rows counts rows beyond the first among rows equal in every column.
+    """
+    return sum_primary_key_parts(primary_key_parts(df, key)).drop("table_name")
+
+
 def check_constraints(
     df: DataFrame,
     primary_key: str = "id",

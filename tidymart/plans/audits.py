@@ -30,13 +30,10 @@ def check_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_raw_primary_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, repeated and exactly repeated ids per raw table."""
-    return _union(
-        [
-            audits.check_primary_key(load_table(spark, data_dir, t)).select(F.lit(t).alias("table_name"), "*")
-            for t in ID_TABLES
-        ]
-    )
+    """Null, repeated and exactly repeated ids per raw table, in one aggregation over the
+    partial measures of all seven tables."""
+    parts = _union([audits.primary_key_parts(load_table(spark, data_dir, t), "id", t) for t in ID_TABLES])
+    return audits.sum_primary_key_parts(parts)
 
 
 INVENTORY_COPIES = (
