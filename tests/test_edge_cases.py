@@ -235,3 +235,17 @@ def test_constraints_find_planted_violations(spark):
     assert (r.rows, r.duplicate_ids, r.null_ids, r.null_names, r.duplicate_names, r.long_names, r.passed) == (4, 1, 1, 1, 2, 1, False)
     clean = spark.createDataFrame([(1, "Acme"), (2, "Zed")], "id long, name string")
     assert audits.check_constraints(clean).first().passed
+
+
+def test_foreign_key_impact_directions(spark):
+    products = spark.createDataFrame([(10,)], "id long")
+    inv = spark.createDataFrame([(1, 10), (2, 99), (3, None)], "id long, product_id long")
+    items = spark.createDataFrame([(5, 1), (6, 1), (7, 4)], "id long, inventory_item_id long")
+    rels = [Relationship("inventory_items", "product_id", "products"), Relationship("order_items", "inventory_item_id", "inventory_items")]
+    tables = {"products": products, "inventory_items": inv, "order_items": items}
+    both = {r.foreign_key_name: r.rows_using for r in audits.foreign_key_impact(tables, rels, "inventory_items").collect()}
+    assert both == {"FK_inventory_items_products": 1, "FK_order_items_inventory_items": 2}
+    child = audits.foreign_key_impact(tables, rels, "inventory_items", direction="child").collect()
+    assert [r.foreign_key_name for r in child] == ["FK_inventory_items_products"]
+    parent = audits.foreign_key_impact(tables, rels, "inventory_items", direction="parent").collect()
+    assert [r.foreign_key_name for r in parent] == ["FK_order_items_inventory_items"]

@@ -115,16 +115,21 @@ def foreign_key_impact(
     relationships: Sequence[Relationship],
     table: str,
     column: str | None = None,
+    direction: str = "both",
 ) -> DataFrame:
     """Relationships touching ``table`` (and ``column``, if given) with the child rows using each.
 
-    rows_using counts child rows whose non-null key matches a parent row.
+    ``direction`` keeps relationships where the table is the child (``child``), the parent
+    (``parent``) or either (``both``). rows_using counts child rows whose non-null key
+    matches a parent row.
     """
+    if direction not in ("both", "child", "parent"):
+        raise ValueError(f"direction must be both, child or parent, not {direction!r}")
     touched = [
         r
         for r in relationships
-        if (r.child == table and (column is None or r.column == column))
-        or (r.parent == table and (column is None or r.key == column))
+        if (direction != "parent" and r.child == table and (column is None or r.column == column))
+        or (direction != "child" and r.parent == table and (column is None or r.key == column))
     ]
     if not touched:
         raise ValueError(f"no relationship touches {table}.{column or '*'}")
