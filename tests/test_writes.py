@@ -120,3 +120,12 @@ def test_incremental_load_keeps_ids_and_is_repeatable(spark, small_dir):
     again = {tuple(r) for r in incremental.dimension_members(spark, model).collect()}
     assert again == after
     assert spark.read.parquet(os.path.join(model, "web_events")).count() == events.count()
+
+
+def test_command_line_clean(spark, small_dir, capsys):
+    from tidymart.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "cleaned")
+    assert main(["clean", "--data", small_dir, "--out", out]) == 0
+    assert "web_events" in capsys.readouterr().out
+    assert sorted(os.listdir(out)) == sorted(["_foreign_key_report", *CLEANED_TABLES])
