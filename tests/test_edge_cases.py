@@ -249,3 +249,9 @@ def test_foreign_key_impact_directions(spark):
     assert [r.foreign_key_name for r in child] == ["FK_inventory_items_products"]
     parent = audits.foreign_key_impact(tables, rels, "inventory_items", direction="parent").collect()
     assert [r.foreign_key_name for r in parent] == ["FK_order_items_inventory_items"]
+
+
+def test_constraints_extra_not_null_columns(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, "b", "x")], "id long, name string, note string")
+    r = audits.check_constraints(df, not_null=["note"]).first()
+    assert r.nulls_note == 1 and not r.passed

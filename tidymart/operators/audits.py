@@ -192,10 +192,12 @@ def check_constraints(
     unique: str = "name",
     max_length: int = 255,
     table: str | None = None,
+    not_null: Sequence[str] = (),
 ) -> DataFrame:
     """Constraint violations of dimension-like tables: rows, duplicate_ids (id values on
     more than one row), null_ids, null_names, duplicate_names (names whose member key is
-    shared), long_names, passed.
+    shared), long_names, passed; plus ``nulls_<column>`` for each extra ``not_null`` column,
+    which also count against ``passed``.
 
     With ``table`` (a column naming the table of each row) one pass checks many tables and
     returns one row per table. Group sizes come from aggregations combined map-side; the
@@ -208,6 +210,7 @@ def check_constraints(
         F.count_if(F.col(primary_key).isNull()).cast("bigint").alias("null_ids"),
         F.count_if(F.col(unique).isNull()).cast("bigint").alias("null_names"),
         F.count_if(F.length(unique) > max_length).cast("bigint").alias("long_names"),
+        *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"nulls_{c}") for c in not_null],
     )
     ids = (
         df.where(F.col(primary_key).isNotNull())
@@ -232,8 +235,10 @@ def check_constraints(
         "null_names",
         F.coalesce("duplicate_names", zero).alias("duplicate_names"),
         "long_names",
+        *[f"nulls_{c}" for c in not_null],
     )
-    ok = reduce(lambda a, b: a & b, [F.col(c) == 0 for c in ("duplicate_ids", "null_ids", "null_names", "duplicate_names", "long_names")])
+    checked = ("duplicate_ids", "null_ids", "null_names", "duplicate_names", "long_names", *[f"nulls_{c}" for c in not_null])
+    ok = reduce(lambda a, b: a & b, [F.col(c) == 0 for c in checked])
     return row.withColumn("passed", ok)
 
 

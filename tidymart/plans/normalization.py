@@ -91,8 +91,15 @@ def collapse_order_items(items: DataFrame) -> DataFrame:
     return collapse_duplicates(items, ORDER_LINE_KEYS, order_by="id")
 
 
+def final_relationships() -> list:
+    """The relationships of the normalized model: the raw ones that survive retiring the stock
+    table and dropping order_items.user_id, plus the seven dimension references."""
+    return list(FINAL_RELATIONSHIPS)
+
+
 def normalize_tables(cleaned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The 13 final tables as DataFrames over the cleaned layer (dimensions materialized)."""
+    """The 13 final tables as DataFrames over the cleaned layer (dimensions materialized);
+    ``final_relationships`` lists the keys between them."""
     if "quantity" in cleaned["order_items"].columns:
         raise ValueError("order_items already has a quantity column; it has been collapsed before")
     cleaned, _ = retire_table(cleaned, RAW_RELATIONSHIPS, "inventory_items")
