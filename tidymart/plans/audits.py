@@ -369,3 +369,42 @@ def sold_at_repair_candidates_job(spark: SparkSession, data_dir: str) -> DataFra
     return unsold.join(per_unit, "inventory_item_id", "inner").select(
         "inventory_item_id", "product_id", "proposed_sold_at", "shipped_lines"
     )
+
+
+def lookup_key_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postal lookup keys with more than one place, the place the repair picks (the smallest)
+    and how many sentinel cities each would repair: (country code, postal code) for users,
+    (postal code, state) for web events. Sentinel rows are counted per key before the join."""
+    from tidymart.operators.lookups import COUNTRY_CODES
+    from tidymart.plans.cleaning import _lookup
+
+    lookup = _lookup(spark, data_dir).where(F.col("column3").isNotNull())
+    entries = []
+    for name, code in COUNTRY_CODES.items():
+        entries += [F.lit(name), F.lit(code)]
+    code = F.create_map(*entries)[F.col("country")]
+    specs = (
+        ("country_code+postal_code", ("column1", "column2"), "shop_users", (code, F.col("postal_code"))),
+        ("postal_code+state", ("column2", "column4"), "web_events", (F.col("postal_code"), F.col("state"))),
+    )
+    frames = []
+    for kind, (k1, k2), table, (e1, e2) in specs:
+        conflicts = (
+            lookup.groupBy(F.col(k1).alias("first_key"), F.col(k2).alias("second_key"))
+            .agg(F.count_distinct("column3").cast("bigint").alias("places"), F.min("column3").alias("chosen_place"))
+            .where(F.col("places") > 1)
+        )
+        rows = load_table(spark, data_dir, table).where(is_sentinel("city"))
+        affected = rows.groupBy(e1.alias("first_key"), e2.alias("second_key")).agg(F.count(F.lit(1)).alias("n"))
+        joined = conflicts.join(affected, ["first_key", "second_key"], "left")
+        frames.append(
+            joined.select(
+                F.lit(kind).alias("lookup_key"),
+                "first_key",
+                "second_key",
+                "places",
+                "chosen_place",
+                F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("affected_rows"),
+            )
+        )
+    return _union(frames)
