@@ -27,7 +27,7 @@ def model_dir(spark, small_dir):
 def test_bad_timestamp_writes_nothing(spark, small_dir):
     data = tempfile.mkdtemp(prefix="bad-ts-")
     for t in SHOP_TABLES:
-        shutil.copy(os.path.join(small_dir, f"{t}.parquet"), data)
+        shutil.copyfile(os.path.join(small_dir, f"{t}.parquet"), os.path.join(data, f"{t}.parquet"))
     orders = pq.read_table(os.path.join(small_dir, "shop_orders.parquet"))
     # A made-up malformed time for the test: the first order's shipped_at becomes junk text.
     shipped = orders.column("shipped_at").to_pylist()

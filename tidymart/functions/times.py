@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The export format: date, time, an optional 1-6 digit fraction, then " UTC".
-utc_text_pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? UTC$"
+# The export format: date, time, an optional 1-6 digit fraction, then " UTC", which may be missing.
+utc_text_pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?( UTC)?$"
 
 
 def parse_utc_text(c: Column | str, strict: bool = True) -> Column:
@@ -18,7 +18,7 @@ def parse_utc_text(c: Column | str, strict: bool = True) -> Column:
     The check does not depend on the session's ANSI setting.
     """
     raw = F.col(c) if isinstance(c, str) else c
-    parsed = F.regexp_replace(raw, r" UTC$", "").try_cast("timestamp_ntz")
+    parsed = F.when(raw.rlike(utc_text_pattern), F.regexp_replace(raw, r" UTC$", "").try_cast("timestamp_ntz"))
     if not strict:
         return parsed
     return F.when(
@@ -29,7 +29,17 @@ def parse_utc_text(c: Column | str, strict: bool = True) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds from ``start`` to ``end`` as a bigint (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    return (_elapsed(start, end) * 1_000_000).cast("bigint")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed whole seconds from ``start`` to ``end``, truncated toward zero."""
+    return _elapsed(start, end).cast("bigint")
+
+
+def _elapsed(start: Column | str, end: Column | str) -> Column:
+    """Seconds as a decimal, by subtraction, which does not go through the session's time zone."""
+    return (_c(end) - _c(start)).cast("interval second").cast("decimal(18,6)")
 
 
 def _c(c: Column | str) -> Column:

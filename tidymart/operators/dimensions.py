@@ -15,51 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymart.functions.text import member_key
-from tidymart.session import freeze
+from tidymart.session import freeze, stored
 
-# Dimensions up to this many members are broadcast when encoding; beyond it the encoding
-# join shuffles on the key and AQE splits skewed keys.
-BROADCAST_MAX_MEMBERS = 500_000
-
-
-# Up to this many rows, dense ids come from one ordered window over the cached rows; the
-# count is bounded, so the single task it uses holds at most this many small rows.
-SMALL_DIMENSION_ROWS = 200_000
-
-
-def dense_ids(
-    df: DataFrame,
-    order_col: str,
-    id_col: str = "id",
-    start: int | Column = 1,
-    small_rows: int = SMALL_DIMENSION_ROWS,
-    known_small: bool = False,
-) -> DataFrame:
+def dense_ids(df: DataFrame, order_col: str, id_col: str = "id", start: int | Column = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of the unique ``order_col``.
 
-    Small inputs (at most ``small_rows``, checked with a bounded count) are cached and
-    numbered by one ordered window; recomputing them after a lost executor gives the same
-    ids, as the order is total. Larger inputs are range-partitioned and sorted; each
-    partition is counted and per-partition offsets (one row per partition, broadcast) turn
-    local positions into global ids. Those sorted, tagged rows are checkpointed before
-    counting, so counts and ids come from the same partitioning even if a stage reruns.
-    ``known_small`` skips the count when the caller already bounds the input, for example
-    a literal list of names.
+    Rows are range-partitioned and sorted; each partition is counted and per-partition
+    offsets (one row per partition, broadcast) turn local positions into global ids. The
+    sorted, tagged rows are checkpointed before counting, so counts and ids come from the
+    same partitioning even if a stage reruns.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if known_small:
-        rank = F.row_number().over(Window.orderBy(F.col(order_col)))
-        return df.withColumn(id_col, (start_col + rank - 1).cast("bigint"))
-    cached = df.cache()
-    if is_small(cached, small_rows):
-        rank = F.row_number().over(Window.orderBy(F.col(order_col)))
-        return cached.withColumn(id_col, (start_col + rank - 1).cast("bigint"))
     tagged = freeze(
         df.repartitionByRange(F.col(order_col))
         .sortWithinPartitions(order_col)
         .withColumns({"__part": F.spark_partition_id(), "__pos": F.monotonically_increasing_id()})
     )
-    cached.unpersist()
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
@@ -79,9 +50,13 @@ def dimension_members(values: DataFrame, col: str, name: str = "name") -> DataFr
 
 
 def build_dimension(values: DataFrame, col: str, id_col: str = "id", name: str = "name") -> DataFrame:
-    """Build a dimension (``id``, ``name``) from the distinct values of ``col``."""
+    """Build a dimension (``id``, ``name``) from the distinct values of ``col``.
+
+    The dimension is written to a new table in the shared folder and returned read back, so
+    its ids stay the same however often it is used.
+    """
     members = dimension_members(values, col, name)
-    return dense_ids(members, "__key", id_col).select(id_col, name)
+    return stored(dense_ids(members, "__key", id_col).select(id_col, name), f"{col}-dimension")
 
 
 def extend_dimension(
@@ -110,14 +85,8 @@ def extend_dimension(
     present = dim.select(member_key(name).alias("__key"))
     absent = new.join(present, "__key", "left_anti")
     top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
-    bounded = not isinstance(names, DataFrame)
-    added = dense_ids(absent, "__order", id_col, start=top + F.lit(1), known_small=bounded).select(id_col, name)
-    return dim.select(id_col, name).unionByName(added)
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_MEMBERS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts only up to the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    added = dense_ids(absent, "__order", id_col, start=top + F.lit(1)).select(id_col, name)
+    return stored(dim.select(id_col, name).unionByName(added), "extended-dimension")
 
 
 def encode_foreign_key(
@@ -127,19 +96,13 @@ def encode_foreign_key(
     id_out: str,
     id_col: str = "id",
     name: str = "name",
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Add ``id_out``: the id of the member whose key equals that of ``col``; null if none.
 
-    The dimension is broadcast when it is within ``BROADCAST_MAX_MEMBERS`` (checked, unless
-    ``broadcast`` is given), so the large side is never shuffled on a low-cardinality key.
+    Spark chooses the join by the size of the stored dimension in bytes.
     The source column is kept; drop it with ``drop_columns``.
     """
     ref = dim.select(member_key(name).alias("__key"), F.col(id_col).alias(id_out))
-    if broadcast is None:
-        broadcast = is_small(dim)
-    if broadcast:
-        ref = F.broadcast(ref)
     joined = df.join(ref, member_key(col) == F.col("__key"), "left")
     return joined.drop("__key")
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.functions.numeric import exact_mean, ratio
+from tidymart.functions.times import seconds_between
 
 SESSION_KEYS = ("user_id", "session_id")
 PURCHASE = "purchase"
@@ -71,7 +72,7 @@ def sessions_from_parts(parts: DataFrame) -> DataFrame:
         F.col("first.ts").alias("start_time"),
         F.col("last_purchase.seq").alias("end_seq_number"),
         F.col("last_purchase.ts").alias("purchase_time"),
-        F.timestamp_diff("SECOND", F.col("first.ts"), F.col("last_purchase.ts")).cast("bigint").alias("time_taken"),
+        seconds_between("first.ts", "last_purchase.ts").alias("time_taken"),
     )
 
 
@@ -95,8 +96,8 @@ def session_traffic_sources(events: DataFrame, source: str = "traffic_source") -
         F.col("last_purchase").isNotNull().alias("purchased"),
         F.when(
             F.col("last_purchase").isNotNull(),
-            F.timestamp_diff("SECOND", F.col("first.ts"), F.col("last_purchase.ts")),
-        ).cast("bigint").alias("time_taken"),
+            seconds_between("first.ts", "last_purchase.ts"),
+        ).alias("time_taken"),
     )
 
 

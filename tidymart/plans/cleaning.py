@@ -26,7 +26,7 @@ from tidymart.plans.model import (
     UNKNOWN_CITY,
     UNNAMED_PRODUCT,
 )
-from tidymart.session import join_path, new_location
+from tidymart.session import join_path, new_location, stored
 from tidymart.sources.sinks import ChecksFailed, write_table
 from tidymart.sources.tables import load_postal_lookup, load_table, load_tables, table_path
 
@@ -132,8 +132,8 @@ def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_products_job(spark: SparkSession, data_dir: str, brand_overrides=None) -> DataFrame:
-    """Cleaned products (see ``clean_products``)."""
-    return clean_products(load_table(spark, data_dir, "products"), brand_overrides)
+    """Cleaned products (see ``clean_products``), written to a new table and read back."""
+    return stored(clean_products(load_table(spark, data_dir, "products"), brand_overrides), "products")
 
 
 def clean_inventory_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

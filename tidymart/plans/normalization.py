@@ -22,7 +22,6 @@ from tidymart.operators.rows import drop_columns, retire_table
 from tidymart.operators.sessions import purchase_sessions
 from tidymart.plans.cleaning import (
     clean_orders,
-    clean_tables,
     clean_products_job,
     clean_users_job,
     clean_web_events_job,
@@ -36,9 +35,9 @@ from tidymart.plans.model import (
     FINAL_RELATIONSHIPS,
     FINAL_TABLES,
 )
-from tidymart.session import join_path, new_location
+from tidymart.session import join_path, new_location, stored
 from tidymart.sources.sinks import ChecksFailed, read_tables, write_table
-from tidymart.sources.tables import load_postal_lookup, load_table, load_tables, table_path
+from tidymart.sources.tables import load_table, table_path
 
 ORDER_LINE_KEYS = ("order_id", "product_id")
 
@@ -52,8 +51,9 @@ def traffic_source_dimension(users: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def build_dimensions(products: DataFrame, users: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
-    """All six dimensions. Each is numbered from members materialized in the shared folder,
-    so using a dimension again reads those files instead of rescanning its source."""
+    """All six dimensions, each a table written in the shared folder. The events are scanned
+    once, for their distinct combinations of the three texts."""
+    events = stored(events.select("browser", "traffic_source", "event_type").distinct(), "event-texts")
     return {
         "categories": dims.build_dimension(products, "category"),
         "brands": dims.build_dimension(products, "brand"),
@@ -242,24 +242,31 @@ def encode_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "brands": dims.build_dimension(products, "brand"),
         "departments": dims.build_dimension(products, "department"),
     }
-    return encode_products(products, d)
+    return stored(encode_products(products, d), "products")
 
 
 def encode_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned users with the traffic source replaced by its dimension id."""
     d = {"traffic_sources": _one_dimension(spark, data_dir, "traffic_sources")}
-    return encode_users(clean_users_job(spark, data_dir), d)
+    return stored(encode_users(clean_users_job(spark, data_dir), d), "shop_users")
 
 
 def encode_web_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned web events with browser, traffic source and event type replaced by ids."""
     d = {n: _one_dimension(spark, data_dir, n) for n in ("traffic_sources", "browsers", "event_types")}
-    return encode_web_events(clean_web_events_job(spark, data_dir), d)
+    return stored(encode_web_events(clean_web_events_job(spark, data_dir), d), "web_events")
+
+
+def refuse_collapsed_items(spark: SparkSession, data_dir: str) -> None:
+    """Raise ValueError if the stored order lines already have a quantity, whatever schema they are read with."""
+    if "quantity" in spark.read.parquet(table_path(data_dir, "order_items")).columns:
+        raise ValueError("order_items already has a quantity column; it has been collapsed before")
 
 
 def collapse_duplicate_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final order lines: one per (order, product), lowest id, with a quantity."""
-    return collapse_order_items(load_table(spark, data_dir, "order_items"))
+    refuse_collapsed_items(spark, data_dir)
+    return stored(collapse_order_items(load_table(spark, data_dir, "order_items")), "order_items")
 
 
 def list_duplicate_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,23 +280,21 @@ def check_dimension_constraints_job(spark: SparkSession, data_dir: str) -> DataF
     return dimension_constraints(_dims_from_raw(spark, data_dir))
 
 
-def normalize_shop_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def normalize_shop_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, brand_overrides=None) -> DataFrame:
     """Clean the raw tables, normalize the written cleaned layer and write the final model;
-    returns (table_name, rows, column_names) of the 13 written tables."""
-    cleaned_dir = write_cleaned_layer(spark, data_dir)
+    returns (table_name, rows, column_names) of the 13 written tables. ``brand_overrides``
+    (id to brand, or a DataFrame of both) names brands that products lack."""
+    refuse_collapsed_items(spark, data_dir)
+    cleaned_dir = write_cleaned_layer(spark, data_dir, brand_overrides=brand_overrides)
     out_dir = write_final_model(spark, cleaned_dir, out_dir)
     return model_summary(spark, out_dir)
 
 
 def check_final_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphans of the twelve final relationships over the normalized tables.
-
-    The tables are the ones the normalization job writes, evaluated in place: each check
-    reads only the key columns it needs.
-    """
-    raw = load_tables(spark, data_dir, CLEANED_TABLES)
-    lookup = load_postal_lookup(spark, table_path(data_dir, "postal_lookup"), named=False)
-    return check_foreign_keys(normalize_tables(clean_tables(raw, lookup)), FINAL_RELATIONSHIPS)
+    """Orphans of the twelve final relationships over the tables that the normalization writes."""
+    refuse_collapsed_items(spark, data_dir)
+    model = write_final_model(spark, write_cleaned_layer(spark, data_dir))
+    return check_foreign_keys(read_tables(spark, model, FINAL_TABLES), FINAL_RELATIONSHIPS)
 
 
 def order_items_with_details(final: Mapping[str, DataFrame]) -> DataFrame:
@@ -302,7 +307,7 @@ def order_items_with_details(final: Mapping[str, DataFrame]) -> DataFrame:
         ("department_id", "departments", "department"),
     ):
         d = final[dim_name].select(F.col("id").alias(f"__{out}_id"), F.col("name").alias(out))
-        named = named.join(F.broadcast(d) if dims.is_small(d) else d, F.col(id_col) == F.col(f"__{out}_id"), "left")
+        named = named.join(d, F.col(id_col) == F.col(f"__{out}_id"), "left")
     p = named.select(
         F.col("id").alias("__pid"),
         F.col("name").alias("product_name"),

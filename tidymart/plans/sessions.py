@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidymart.operators import sessions as ops
 from tidymart.operators.repair import parse_utc_timestamps
+from tidymart.session import stored
 from tidymart.sources.tables import load_table
 
 
@@ -17,7 +18,7 @@ def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start-to-purchase session table of the web events."""
-    return ops.purchase_sessions(timed_events(spark, data_dir))
+    return stored(ops.purchase_sessions(timed_events(spark, data_dir)), "start_to_end_purchase_events")
 
 
 def avg_time_to_purchase_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,20 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Web-event files at ``source`` (a file, a folder or a glob) as a stream, oldest file first."""
+# A micro-batch takes files up to this size together, so a backlog neither runs file by file nor all at once.
+BATCH_BYTES = 100_000_000_000
+
+
+def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Web-event files at ``source`` (a file, a folder or a glob) as a stream, oldest file first.
+
+    No file is too old to be read, however late it arrives.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(WEB_EVENTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
+        .option("maxFileAge", "36500d")
         .option("latestFirst", False)
         .parquet(as_glob(source))
     )
@@ -42,7 +51,7 @@ def start_clean_events(
     lookup_path: str,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Start the cleaning stream; returns the ``StreamingQuery``.

@@ -69,7 +69,7 @@ def start_purchase_sessions(
     source: str,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     compact_every: int = 20,
 ):
@@ -91,9 +91,13 @@ def read_purchase_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_purchase_sessions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the web events under ``data_dir`` into the session table and return it."""
+    """Stream the web events under ``data_dir`` into the session table, publish it and return it.
+
+    The stream's change log stays beside the table, in ``_session_log``.
+    """
     base = out_dir or new_location(spark, "stream-purchase-sessions")
-    table = join_path(base, "start_to_end_purchase_events")
-    query = start_purchase_sessions(spark, table_path(data_dir, "web_events"), table, join_path(base, "_checkpoint"))
+    table, log = join_path(base, "start_to_end_purchase_events"), join_path(base, "_session_log")
+    query = start_purchase_sessions(spark, table_path(data_dir, "web_events"), log, join_path(base, "_checkpoint"))
     query.awaitTermination()
-    return read_purchase_sessions(spark, table)
+    read_purchase_sessions(spark, log).write.parquet(table)
+    return spark.read.parquet(table)
