@@ -9,6 +9,7 @@ import io
 import pytest
 
 from tests.conftest import assert_same_rows
+from tidymart.operators.sessions import purchase_sessions
 from tidymart.plans import audits, cleaning, normalization, sales, sessions
 from tidymart.sources.tables import load_postal_lookup, load_table, table_path
 
@@ -26,14 +27,14 @@ def plan(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [
-        cleaning.clean_products_job,
+        lambda spark, data: cleaning.clean_products(load_table(spark, data, "products")),
         cleaning.clean_users_job,
         cleaning.clean_web_events_job,
         audits.check_foreign_keys_job,
         audits.profile_raw_columns_job,
         sales.regional_sales_job,
-        sessions.purchase_sessions_job,
-        normalization.collapse_duplicate_order_items_job,
+        lambda spark, data: purchase_sessions(sessions.timed_events(spark, data)),
+        lambda spark, data: normalization.collapse_order_items(load_table(spark, data, "order_items")),
     ],
 )
 def test_no_python_evaluation(spark, small_dir, job):
@@ -42,7 +43,7 @@ def test_no_python_evaluation(spark, small_dir, job):
 
 
 def test_collapse_is_one_shuffle(spark, small_dir):
-    text = plan(normalization.collapse_duplicate_order_items_job(spark, small_dir))
+    text = plan(normalization.collapse_order_items(load_table(spark, small_dir, "order_items")))
     assert text.count("Exchange hashpartitioning") == 1, text
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The export format: date, time, an optional 1-6 digit fraction, then " UTC", which may be missing.
-utc_text_pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?( UTC)?$"
+# The export format: date, time, an optional fraction, then " UTC", which may be missing.
+utc_text_pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?( UTC)?$"
 
 
 def parse_utc_text(c: Column | str, strict: bool = True) -> Column:
