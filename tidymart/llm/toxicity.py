@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidymart.llm.texts import documents
+from tidymart.llm.texts import documents, stored
 from tidymart.session import join_path
 
 NGRAM = 5
@@ -105,6 +105,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     Without rows of both classes the model scores every text 0.5.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    rows = stored(rows, "labelled-texts")
     totals, counts = _class_counts(rows)
     having = counts + 1.0
     ratio = np.log(having[1] / (totals[1] + 2)) - np.log(having[0] / (totals[0] + 2))
