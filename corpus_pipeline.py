@@ -38,8 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     benchmark = spark.read.parquet(join_path(data_dir, "benchmark.parquet"))
-    found = decontamination.benchmark_overlaps(docs, benchmark).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return decontamination.with_overlaps(docs, benchmark).where("overlaps is null").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -36,35 +36,51 @@ def _seeds(rows: DataFrame, key: str) -> DataFrame:
     return placed.select(key, "at", F.explode(F.array(*(seed(i, m) for i, m in enumerate(MASKS)))).alias("seed")).where("seed is not null")
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """(id, item, doc_word, item_word, overlap_words, equal_words): the best overlap of each document and item.
+def _best_overlap(hit: Column, doc_words: Column) -> Column:
+    """The overlap of most equal words where a document and an item lie over each other, the first in the document
+    if several do; null if the document is too short there or too few words are equal."""
+    words, shift = hit["words"], hit["shift"]
+    first = F.greatest(F.lit(0), -shift)
+    length = F.least(F.size(words), F.size(doc_words) - shift) - first
+    wanted = F.least(F.lit(OVERLAP_WORDS), F.size(words))
+    pairs = F.arrays_zip(F.slice(words, first + 1, length).alias("a"), F.slice(doc_words, first + shift + 1, length).alias("b"))
+    same = F.transform(pairs, lambda p: (p["a"] == p["b"]).cast("int"))
+
+    def overlap(start: Column) -> Column:
+        equal = F.aggregate(F.slice(same, start + 1, wanted), F.lit(0), lambda x, y: x + y)
+        item_word = first + start
+        return F.struct(equal.alias("equal_words"), (-(item_word + shift)).alias("minus_doc_word"), item_word.alias("item_word"), wanted.alias("overlap_words"), hit["item"].alias("item"))
+
+    best = F.array_max(F.transform(F.sequence(F.lit(0), length - wanted), overlap))
+    return F.when((length >= wanted) & (best["equal_words"] >= MIN_EQUAL * wanted), best)
+
+
+def with_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """(row, id, overlaps): every row of ``docs`` as a struct, with its overlaps with benchmark items, or null.
 
     An overlap is ``OVERLAP_WORDS`` consecutive words (all of a shorter item) of which at least
     ``MIN_EQUAL`` are equal in place. Items with fewer words than the shortest mask, and rows with
-    a null id or text, have none. Repeated rows give the overlap once.
+    a null id or text, have none.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     items = benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("words")).where("item is not null")
     items = stored(items.distinct(), "benchmark-words")
     known = stored(_seeds(items, "item").withColumnRenamed("at", "item_at"), "benchmark-seeds")
-    hits = _seeds(texts.select("id", _words(F.col("text")).alias("words")), "id").join(known, "seed")
-    shifts = stored(hits.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
-
-    laid = (
-        shifts.groupBy("id").agg(F.collect_list(F.struct("item", "shift")).alias("hits"))
-        .join(texts, "id").select("id", _words(F.col("text")).alias("doc_words"), "hits")
-        .select("id", "doc_words", F.explode("hits").alias("hit")).select("id", "doc_words", "hit.*")
-        .join(items, "item").withColumn("first", F.greatest(F.lit(0), -F.col("shift")))
-        .withColumn("n", F.least(F.size("words"), F.size("doc_words") - F.col("shift")) - F.col("first"))
-        .withColumn("wanted", F.least(F.lit(OVERLAP_WORDS), F.size("words"))).where("n >= wanted")
-    )
-    pairs = F.arrays_zip(F.slice("words", F.col("first") + 1, F.col("n")).alias("a"), F.slice("doc_words", F.col("first") + F.col("shift") + 1, F.col("n")).alias("b"))
-    compared = laid.select("id", "item", "shift", "first", "n", "wanted", F.transform(pairs, lambda p: (p["a"] == p["b"]).cast("int")).alias("same"))
-    sums = F.transform(F.sequence(F.lit(1), F.col("n") - F.col("wanted") + 1), lambda s: F.struct(F.aggregate(F.slice("same", s, F.col("wanted")), F.lit(0), lambda x, y: x + y).alias("equal"), (-s).alias("from")))
-    best = compared.select("id", "item", "shift", "first", "wanted", F.array_max(sums).alias("best")).where(F.col("best.equal") >= MIN_EQUAL * F.col("wanted"))
-    item_word = F.col("first") - F.col("best.from") - 1
-    found = best.select("id", "item", F.struct(F.col("best.equal").alias("equal_words"), (-(item_word + F.col("shift"))).alias("place"), item_word.alias("item_word"), F.col("wanted").alias("overlap_words")).alias("o"))
-    return found.groupBy("id", "item").agg(F.max("o").alias("o")).select("id", "item", (-F.col("o.place")).alias("doc_word"), "o.item_word", "o.overlap_words", "o.equal_words")
+    found = _seeds(texts.select("id", _words(F.col("text")).alias("words")), "id").join(known, "seed")
+    shifts = stored(found.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
+    hits = shifts.join(items, "item").groupBy("id").agg(F.collect_list(F.struct("item", "shift", "words")).alias("hits"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(hits, "id", "left")
+    rows = rows.select("row", "id", "hits", F.when(F.col("hits").isNotNull(), _words(F.col("text"))).alias("doc_words"))
+    overlaps = F.filter(F.transform("hits", lambda h: _best_overlap(h, F.col("doc_words"))), lambda o: o.isNotNull())
+    return rows.select("row", "id", F.when(F.size(overlaps) > 0, overlaps).alias("overlaps"))
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """(id, item, doc_word, item_word, overlap_words, equal_words): the best overlap of each document and item that
+    have one (see ``with_overlaps``). Repeated rows give it once."""
+    found = with_overlaps(docs.select(id_col, text_col), benchmark, id_col, text_col, item_col, item_text_col).where("overlaps is not null")
+    best = found.select("id", F.explode("overlaps").alias("o")).groupBy("id", "o.item").agg(F.max("o").alias("o"))
+    return best.select("id", "item", (-F.col("o.minus_doc_word")).alias("doc_word"), "o.item_word", "o.overlap_words", "o.equal_words")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
