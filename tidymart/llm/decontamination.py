@@ -36,23 +36,26 @@ def _seeds(rows: DataFrame, key: str) -> DataFrame:
     return placed.select(key, "at", F.explode(F.array(*(seed(i, m) for i, m in enumerate(MASKS)))).alias("seed")).where("seed is not null")
 
 
-def _best_overlap(hit: Column, doc_words: Column) -> Column:
-    """The overlap of most equal words where a document and an item lie over each other, the first in the document
-    if several do; null if the document is too short there or too few words are equal."""
+def _laid(hit: Column, doc_words: Column) -> Column:
+    """A document and an item laid over each other: for each shared position whether the words are equal."""
     words, shift = hit["words"], hit["shift"]
     first = F.greatest(F.lit(0), -shift)
-    length = F.least(F.size(words), F.size(doc_words) - shift) - first
-    wanted = F.least(F.lit(OVERLAP_WORDS), F.size(words))
+    length = F.greatest(F.lit(0), F.least(F.size(words), F.size(doc_words) - shift) - first)
     pairs = F.arrays_zip(F.slice(words, first + 1, length).alias("a"), F.slice(doc_words, first + shift + 1, length).alias("b"))
     same = F.transform(pairs, lambda p: (p["a"] == p["b"]).cast("int"))
+    return F.struct(hit["item"].alias("item"), shift.alias("shift"), first.alias("first"), F.least(F.lit(OVERLAP_WORDS), F.size(words)).alias("wanted"), same.alias("same"))
+
+
+def _best_overlap(laid: Column) -> Column:
+    """The overlap of most equal words, the first in the document if several have as many; null if there is no room for one."""
 
     def overlap(start: Column) -> Column:
-        equal = F.aggregate(F.slice(same, start + 1, wanted), F.lit(0), lambda x, y: x + y)
-        item_word = first + start
-        return F.struct(equal.alias("equal_words"), (-(item_word + shift)).alias("minus_doc_word"), item_word.alias("item_word"), wanted.alias("overlap_words"), hit["item"].alias("item"))
+        equal = F.aggregate(F.slice(laid["same"], start + 1, laid["wanted"]), F.lit(0), lambda x, y: x + y)
+        item_word = laid["first"] + start
+        return F.struct(equal.alias("equal_words"), (-(item_word + laid["shift"])).alias("minus_doc_word"), item_word.alias("item_word"), laid["wanted"].alias("overlap_words"), laid["item"].alias("item"))
 
-    best = F.array_max(F.transform(F.sequence(F.lit(0), length - wanted), overlap))
-    return F.when((length >= wanted) & (best["equal_words"] >= MIN_EQUAL * wanted), best)
+    room = F.size(laid["same"]) - laid["wanted"]
+    return F.when(room >= 0, F.array_max(F.transform(F.sequence(F.lit(0), room), overlap)))
 
 
 def with_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -71,8 +74,9 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     hits = shifts.join(items, "item").groupBy("id").agg(F.collect_list(F.struct("item", "shift", "words")).alias("hits"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(hits, "id", "left")
     rows = rows.select("row", "id", "hits", F.when(F.col("hits").isNotNull(), _words(F.col("text"))).alias("doc_words"))
-    overlaps = F.filter(F.transform("hits", lambda h: _best_overlap(h, F.col("doc_words"))), lambda o: o.isNotNull())
-    return rows.select("row", "id", F.when(F.size(overlaps) > 0, overlaps).alias("overlaps"))
+    laid = rows.select("row", "id", F.transform("hits", lambda h: _laid(h, F.col("doc_words"))).alias("laid"))
+    best = F.filter(F.transform("laid", _best_overlap), lambda o: o["equal_words"] >= MIN_EQUAL * o["overlap_words"])
+    return laid.select("row", "id", best.alias("best")).select("row", "id", F.when(F.size("best") > 0, F.col("best")).alias("overlaps"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
