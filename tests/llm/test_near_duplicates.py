@@ -56,16 +56,18 @@ def test_index_finds_all_near_codes():
     codes = np.unique(np.concatenate([rng.integers(0, 2**64, 300, np.uint64), np.uint64(77) ^ (np.uint64(1) << rng.integers(0, 64, 200).astype(np.uint64))]))
     codes = codes[np.argsort(gray_rank(codes))]
     for distance in (0, 2, 5):
-        found = {(a, b) for q, n in GrayIndex(codes, codes).search(codes, distance) for a, b in zip(q.tolist(), n.tolist())}
+        found = {(a, b) for q, n in GrayIndex(codes).search(codes, distance) for a, b in zip(q.tolist(), n.tolist())}
         expected = np.argwhere(np.bitwise_count(codes[:, None] ^ codes[None]) <= distance)
         assert found == set(map(tuple, expected.tolist()))
 
 
-def test_links_across_groups(spark, monkeypatch):
-    monkeypatch.setattr("tidymart.llm.simhash.GROUP_SIZE", 16)
+def test_links_across_indexes(spark, monkeypatch):
+    monkeypatch.setattr("tidymart.llm.simhash.INDEX_SIZE", 16)
     rng = random.Random(8)
     codes = {rng.getrandbits(64) for _ in range(80)}
     codes |= {c ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for c in codes}
+    crowd = rng.getrandbits(64)  # many codes around one, so that their shared bits are divided again
+    codes |= {crowd ^ sum(1 << b for b in rng.sample(range(64), 3)) for _ in range(150)}
     signed = [c - 2**64 if c >> 63 else c for c in codes]
     links = near_fingerprints(spark.createDataFrame([(c,) for c in signed], "code long")).collect()
     near = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 2]

@@ -25,11 +25,10 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
 
 
 class GrayIndex:
-    """``all_ones`` and ``any_ones`` are the bitwise AND and OR of each entry's codes, in Gray
-    order; for single codes both are the code itself."""
+    """``codes`` are distinct and in Gray order. Each level is kept as the bits of its nodes and a mask of their own ones."""
 
-    def __init__(self, all_ones: np.ndarray, any_ones: np.ndarray):
-        levels = [(all_ones, any_ones)]
+    def __init__(self, codes: np.ndarray):
+        levels = [(codes, codes)]  # the bitwise AND and OR of all codes below each node
         while len(levels[0][0]) > FANOUT:
             low, high = levels[0]
             starts = np.arange(0, len(low), FANOUT)

@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and a distributed Gray-order index."""
+"""Near-duplicate documents by SimHash fingerprints and distributed Gray-order indexes."""
 
 from __future__ import annotations
 
@@ -16,9 +16,10 @@ from tidymart.llm.texts import documents, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-#: Fingerprints in one group of the index, and the most groups, so that their summaries stay under 2 MB.
-GROUP_SIZE = 8192
-MAX_GROUPS = 65536
+#: Fingerprints in one index, on average. Those that share some bits are divided further while there are more of them.
+INDEX_SIZE = 8192
+#: Fingerprints with so few bits left to differ in are never divided: half a million at most.
+FEW_BITS = 19
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SEED = 42
@@ -53,50 +54,60 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(hashed, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
 
 
+def _finer(mask: int, parts: int) -> list[int]:
+    """``mask`` with one of ``parts`` even shares of its free bits added to each."""
+    free = [b for b in range(64) if not mask >> b & 1]
+    return [mask | sum(1 << b for b in share.tolist()) for share in np.array_split(free, parts)]
+
+
+def _sharing_bits(codes: DataFrame, max_bits: int) -> DataFrame:
+    """(code, mask, bits): each code once per mask, with its bits there, so that any two codes
+    within ``max_bits`` share a mask and bits.
+
+    Two such codes agree in one of ``max_bits`` + 1 parts of their bits. Where more than ``INDEX_SIZE``
+    codes agree in a part, their other bits are divided in the same way.
+    """
+    masks, done = [0], None
+    rows = codes.select(F.col(codes.columns[0]).alias("code"), F.lit(0).cast("long").alias("mask"))
+    while True:
+        finer = [_finer(m, max_bits + 1) for m in masks]
+        choices = F.lit(None)
+        for mask, into in zip(masks, finer):
+            signed = np.array(into, np.uint64).view(np.int64).tolist()
+            choices = F.when(F.col("mask") == int(np.uint64(mask).view(np.int64)), F.array(*map(F.lit, signed)).cast("array<long>")).otherwise(choices)
+        rows = rows.select("code", F.explode(choices).alias("mask")).withColumn("bits", F.col("code").bitwiseAND(F.col("mask")))
+        masks = [m for into in finer for m in into]
+        if 64 - min(m.bit_count() for m in masks) > FEW_BITS:
+            crowded = stored(rows.groupBy("mask", "bits").count().where(F.col("count") > INDEX_SIZE).select("mask", "bits"), "crowded-bits")
+            if not crowded.isEmpty():
+                small = rows.join(crowded, ["mask", "bits"], "left_anti").select("code", "mask", "bits")
+                done = done.union(small) if done else small
+                rows = rows.join(crowded, ["mask", "bits"], "left_semi").select("code", "mask")
+                continue
+        return done.union(rows) if done else rows
+
+
 def near_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b) links between different fingerprints that join all those within ``max_bits`` bits.
 
-    ``codes`` has one column of distinct 64-bit values. They are cut into groups of equal size
-    along the Gray order. The bits shared within each group form the upper part of the index,
-    of bounded size, which every task holds. A code goes to those later groups that it could
-    have partners in; there a second index finds them. Each group returns a spanning forest of the
-    links that it found, never all pairs, so a dense cluster adds no more rows than it has codes.
+    ``codes`` has one column of distinct 64-bit values; ``max_bits`` is small. Codes that agree in a part of
+    their bits meet in one of many Gray-order indexes of bounded size. Each returns a spanning forest of the
+    links that it finds, never all pairs, so a dense cluster adds no more rows than it has codes.
     """
-    name = codes.columns[0]
-    n_groups = min(MAX_GROUPS, max(1, codes.count() // GROUP_SIZE))
-    rank = F.col(name)
-    for shift in (1, 2, 4, 8, 16, 32):
-        rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
-    sortable = rank.bitwiseXOR(F.lit(-(2**63)))
-    ranked = codes.select(F.col(name).alias("code"), sortable.alias("rank")).repartitionByRange(n_groups, "rank")
-    grouped = stored(ranked.select("code", F.spark_partition_id().alias("home")), "gray-groups")
-    shared = grouped.groupBy("home").agg(F.bit_and("code"), F.bit_or("code")).orderBy("home").collect()
-    homes, low, high = (np.array([row[i] for row in shared], np.int64) for i in range(3))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper = GrayIndex(low.view(np.uint64), high.view(np.uint64))
-        for batch in batches:
-            code, home = (np.asarray(c).astype(np.int64) for c in batch.columns)
-            for query, node in upper.search(code.view(np.uint64), max_bits):
-                later = homes[node] >= home[query]
-                query, group = query[later], homes[node[later]]
-                yield pa.record_batch([pa.array(group), pa.array(code[query]), pa.array(group == home[query])], names=["home", "code", "own"])
 
     def link(table: pa.Table) -> pa.Table:
-        codes = np.asarray(table["code"]).astype(np.int64).view(np.uint64)
-        own = np.asarray(table["own"])
-        order = np.lexsort((gray_rank(codes), ~own))
-        codes = codes[order]
-        members = codes[: own.sum()]
-        roots = np.arange(len(codes))
-        for a, b in GrayIndex(members, members).search(codes, max_bits):
+        found = np.unique(np.asarray(table["code"]).astype(np.int64)).view(np.uint64)
+        found = found[np.argsort(gray_rank(found))]
+        roots = np.arange(len(found))
+        for a, b in GrayIndex(found).search(found, max_bits):
             _unite(roots, a, b)
         roots = _settled(roots)
-        linked = roots != np.arange(len(codes))
-        return pa.table({"a": codes[linked].view(np.int64), "b": codes[roots[linked]].view(np.int64)})
+        linked = roots != np.arange(len(found))
+        return pa.table({"a": found[linked].view(np.int64), "b": found[roots[linked]].view(np.int64)})
 
-    sent = grouped.mapInArrow(route, "home long, code long, own boolean")
-    return sent.groupBy("home").applyInArrow(link, "a long, b long")
+    n_indexes = codes.count() * (max_bits + 1) // INDEX_SIZE + 1
+    sharing = _sharing_bits(codes, max_bits).select("code", F.pmod(F.xxhash64("mask", "bits"), F.lit(n_indexes)).alias("index"))
+    return sharing.groupBy("index").applyInArrow(link, "a long, b long")
 
 
 def _settled(roots: np.ndarray) -> np.ndarray:
