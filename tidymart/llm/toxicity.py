@@ -128,7 +128,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             yield pa.record_batch([pa.array(found, pa.list_(pa.int32())), batch.column(1)], names=["features", "toxic"])
 
     picked = sampled(0).union(sampled(1)).select("id")
-    sample = rows.join(picked, "id", "left_semi").select("text", "toxic").mapInArrow(featured, "features array<int>, toxic int").toArrow()
+    sample = rows.join(F.broadcast(picked), "id", "left_semi").select("text", "toxic").mapInArrow(featured, "features array<int>, toxic int").toArrow()
     texts = [np.asarray(x.values) for x in sample["features"]]
     model.weights, model.bias = _fit(texts, sample["toxic"].to_numpy(), ratio[best])
     return model
@@ -154,7 +154,8 @@ def held_out(id_col: str = "doc_id") -> Column:
 def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     """(doc_id, text, toxic) of the documents that may be learned from."""
     labels = spark.read.parquet(join_path(data_dir, "labels.parquet")).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
+    # Labels grow with the documents: join them in the same way at every size instead of sending all to each executor.
+    return docs.select("doc_id", "text").where(~held_out()).join(labels.hint("merge"), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
