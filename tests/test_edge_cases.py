@@ -255,3 +255,10 @@ def test_constraints_extra_not_null_columns(spark):
     df = spark.createDataFrame([(1, "a", None), (2, "b", "x")], "id long, name string, note string")
     r = audits.check_constraints(df, not_null=["note"]).first()
     assert r.nulls_note == 1 and not r.passed
+
+
+def test_primary_key_measures_tell_nulls_apart(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "b", "b"), (None, None, None), (None, None, None), (None, "c", None)]
+    found = audits.check_primary_key(spark.createDataFrame(rows, "id long, x string, y string"))
+    assert tuple(found.first()) == (7, 3, 1, 2, 2, False)
+    assert tuple(audits.check_primary_key(spark.createDataFrame([], "id long, x string")).first()) == (0, 0, 0, 0, 0, True)

@@ -9,6 +9,7 @@ import io
 import pytest
 
 from tests.conftest import assert_same_rows
+from tidymart.operators.audits import check_primary_key
 from tidymart.operators.sessions import purchase_sessions
 from tidymart.plans import audits, cleaning, normalization, sales, sessions
 from tidymart.sources.tables import load_postal_lookup, load_table, table_path
@@ -47,7 +48,18 @@ def test_collapse_is_one_shuffle(spark, small_dir):
     assert text.count("Exchange hashpartitioning") == 1, text
 
 
-def test_city_lookup_is_broadcast_and_only_sentinels_join(spark, small_dir):
+def test_event_repair_reads_the_events_once(spark, small_dir):
+    text = plan(cleaning.clean_web_events_job(spark, small_dir))
+    assert text.count("web_events.parquet") == 1, text
+
+
+def test_key_check_shuffles_no_whole_rows(spark, small_dir):
+    text = plan(check_primary_key(load_table(spark, small_dir, "web_events")))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and text.count("web_events.parquet") == 1 and not any("uri" in line for line in exchanges), text
+
+
+def test_city_lookup_is_broadcast(spark, small_dir):
     df = cleaning.clean_users_job(spark, small_dir)
     text = plan(df)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text, text

@@ -150,25 +150,25 @@ _PK_MEASURES = ("rows", "null_ids", "repeated_ids", "surplus_rows", "exact_repea
 
 
 def primary_key_parts(df: DataFrame, key: str = "id", table: str = "") -> DataFrame:
-    """Partial key measures of one table as rows of (table_name, measures...); summing them
-    per table gives ``check_primary_key``. Each part is a map-side-combined aggregation."""
-    def part(frame: DataFrame, **cols) -> DataFrame:
-        return frame.select(
-            F.lit(table).alias("table_name"),
-            *[(cols[m] if m in cols else F.lit(0)).cast("bigint").alias(m) for m in _PK_MEASURES],
-        )
-
-    base = df.agg(F.count(F.lit(1)).alias("r"), F.count_if(F.col(key).isNull()).alias("z"))
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    keys = per_key.agg(
-        F.count_if(F.col("n") > 1).alias("k"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).alias("s"),
-    )
-    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("e"))
-    return (
-        part(base, rows=F.col("r"), null_ids=F.col("z"))
-        .unionByName(part(keys, repeated_ids=F.col("k"), surplus_rows=F.col("s")))
-        .unionByName(part(exact, exact_repeat_rows=F.col("e")))
+    """The key measures of one table as a row of (table_name, measures...).
+
+    Rows are compared by a 64-bit hash of all their columns, and only within one key, so the
+    shuffle moves keys and hashes instead of whole rows. Whether a column is null is part of
+    the hash, which would otherwise skip nulls.
+    """
+    whole = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_row = df.groupBy(F.col(key).alias("k"), whole.alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_row.groupBy("k").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("exact"))
+    repeated = F.col("k").isNotNull() & (F.col("n") > 1)
+    measures = {
+        "rows": F.sum("n"),
+        "null_ids": F.sum(F.when(F.col("k").isNull(), F.col("n"))),
+        "repeated_ids": F.count_if(repeated),
+        "surplus_rows": F.sum(F.when(repeated, F.col("n") - 1)),
+        "exact_repeat_rows": F.sum("exact"),
+    }
+    return per_key.agg(*[F.coalesce(measures[m], F.lit(0)).cast("bigint").alias(m) for m in _PK_MEASURES]).select(
+        F.lit(table).alias("table_name"), *_PK_MEASURES
     )
 
 

@@ -1,8 +1,8 @@
 """Keyed joins: side-by-side comparison, back-fill from a parent, and lookup repair.
 
-Repairs through a join must neither lose nor multiply rows. Every lookup is first reduced to
-one row per key, and only the rows that need a repair take part in the join; the others pass
-through untouched, so at scale only a small share of a large table is ever shuffled.
+Repairs through a join must neither lose nor multiply rows, so every lookup is first reduced to
+one row per key. A repair by lookup reads its table once; a back-fill joins only the rows
+with a gap, because its parent grows with the data.
 """
 
 from __future__ import annotations
@@ -118,15 +118,12 @@ def repair_by_lookup(
         [f"__k{i}" for i in range(len(keys))],
         {"__repair": value},
     )
-    flagged = df.withColumn("__needs", F.coalesce(needs_repair, F.lit(False)))
-    todo = flagged.where(F.col("__needs"))
-    done = flagged.where(~F.col("__needs"))
     cond = None
     for i, (expr, _) in enumerate(on):
         term = expr == F.col(f"__k{i}")
         cond = term if cond is None else cond & term
-    fixed = todo.join(ref, cond, "left").withColumn(col, F.coalesce(F.col("__repair"), F.col(col)))
-    return done.select(*df.columns).unionByName(fixed.select(*df.columns))
+    repaired = F.coalesce(F.when(needs_repair, F.col("__repair")), F.col(col))
+    return df.join(ref, cond, "left").withColumn(col, repaired).select(*df.columns)
 
 
 # Country names in the user table and the lookup's country codes, as the project maps them.
