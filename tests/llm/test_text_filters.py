@@ -1,5 +1,6 @@
 """Passage, line, benchmark, licence, secret and toxicity operators on small made-up texts."""
 
+import os
 import random
 import re
 
@@ -7,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidymart.llm import boilerplate, decontamination, license_scan, repeated_passages, secret_scan, toxicity
+from tidymart.llm.texts import documents
 
 
 def some_words(rng, n):
@@ -101,3 +103,17 @@ def test_toxicity_on_held_out_texts(spark):
     held = [(scores[i] >= toxicity.THRESHOLD) == bool(y) for i, _, y in rows[:600] if i % 3 == 1]
     assert np.mean(held) > 0.97 and scores[600] == scores[601] and all(0 <= s <= 1 for s in scores.values())
     assert toxicity.train(docs.where("toxic = 0")).score("anything") == 0.5
+
+
+def test_toxicity_of_long_texts_is_that_of_their_parts(spark, test_data_root):
+    data = os.path.join(test_data_root, "sf0.1")
+    docs = documents(spark, data)
+    model = toxicity.train(toxicity.labelled_documents(spark, data, docs))
+    labels = spark.read.parquet(os.path.join(data, "labels.parquet"))
+    rows = docs.where(toxicity.held_out()).join(labels, "doc_id").orderBy("doc_id").select("lang", "text", "toxic").collect()
+    for lang in ("de", "en", "es", "fr"):
+        clean = [r.text for r in rows if r.lang == lang and r.toxic == 0 and model.score(r.text) < 0.2]
+        toxic = [r.text for r in rows if r.lang == lang and r.toxic == 1 and model.score(r.text) > 0.9]
+        for start in range(5):
+            assert model.score("\n".join(clean[start::5] * 10)[:100_000]) < toxicity.THRESHOLD, lang
+        assert model.score("\n".join(toxic * 100)[:100_000]) >= toxicity.THRESHOLD, lang

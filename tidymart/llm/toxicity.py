@@ -1,9 +1,10 @@
 """Toxicity scores from a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-A text's features are the distinct character n-grams that it has, in lower case and with single
-spaces, hashed to a fixed range. Each counts as the logarithm of how much more often toxic
-than other texts have it; a logistic regression then weighs these values. Counts and ratios
-cover every labelled text; only the regression is fitted on a bounded sample.
+A text's features are its character n-grams, in lower case and with single spaces, hashed to a
+fixed range. Each counts as often as the text has it, times the logarithm of how much more often toxic
+than other texts have it. These values are divided by their norm, so that a score depends on
+what a text consists of and not on its length; a logistic regression then weighs them. Counts and
+ratios cover every labelled text; only the regression is fitted on a bounded sample.
 """
 
 from __future__ import annotations
@@ -43,18 +44,23 @@ def ngram_codes(text: str | None) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """``feature`` maps a hashed n-gram to its number, or -1; ``weights`` are by that number."""
+    """``feature`` maps a hashed n-gram to its number, or -1; ``ratio`` and ``weights`` are by that number."""
 
     feature: np.ndarray
+    ratio: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def features(self, text: str | None) -> np.ndarray:
+    def features(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a text's known n-grams and their values, a vector of length 1 unless there are none."""
         found = self.feature[ngram_codes(text)]
-        return np.unique(found[found >= 0])
+        numbers, counts = np.unique(found[found >= 0], return_counts=True)
+        values = counts * self.ratio[numbers]
+        return numbers, values / (np.linalg.norm(values) or 1.0)
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-(self.weights[self.features(text)].sum() + self.bias))))
+        numbers, values = self.features(text)
+        return float(1 / (1 + np.exp(-(values @ self.weights[numbers] + self.bias))))
 
 
 def _class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -80,23 +86,23 @@ def _class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([clean[~there].sum(), toxic[~there].sum()]), counts
 
 
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray, penalty: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
+def _fit(rows: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray, n_features: int, penalty: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression with classes of equal weight, by accelerated gradient steps."""
     lengths = np.array([len(r) for r in rows])
     row, column = np.repeat(np.arange(len(rows)), lengths), np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
-    value = scale[column]
+    value = np.concatenate([*values, np.zeros(0)])
     share = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
     rate = 4 / (1 + (share * np.bincount(row, value**2, len(rows))).sum())
-    w, b = np.zeros(len(scale)), 0.0
+    w, b = np.zeros(n_features), 0.0
     ahead_w, ahead_b = w, b
     for step in range(steps):
         error = share * (1 / (1 + np.exp(-(np.bincount(row, value * ahead_w[column], len(rows)) + ahead_b))) - toxic)
-        new_w = ahead_w - rate * (np.bincount(column, value * error[row], len(scale)) + penalty / len(rows) * ahead_w)
+        new_w = ahead_w - rate * (np.bincount(column, value * error[row], n_features) + penalty / len(rows) * ahead_w)
         new_b = ahead_b - rate * error.sum()
         push = step / (step + 3)
         ahead_w, ahead_b = new_w + push * (new_w - w), new_b + push * (new_b - b)
         w, b = new_w, new_b
-    return w * scale, b
+    return w, b
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -115,7 +121,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     best = best[both[best] > 2]
     feature = np.full(1 << HASH_BITS, -1, np.int32)
     feature[best] = np.arange(len(best))
-    model = ToxicityModel(feature, np.zeros(len(best)), 0.0)
+    model = ToxicityModel(feature, ratio[best], np.zeros(len(best)), 0.0)
     if not totals.all():
         return model
 
@@ -125,12 +131,13 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.features(t.as_py()) for t in batch.column(0)]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.int32())), batch.column(1)], names=["features", "toxic"])
+            numbers, values = pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.list_(pa.float64()))
+            yield pa.record_batch([numbers, values, batch.column(1)], names=["features", "amounts", "toxic"])
 
     picked = sampled(0).union(sampled(1)).select("id")
-    sample = rows.join(F.broadcast(picked), "id", "left_semi").select("text", "toxic").mapInArrow(featured, "features array<int>, toxic int").toArrow()
-    texts = [np.asarray(x.values) for x in sample["features"]]
-    model.weights, model.bias = _fit(texts, sample["toxic"].to_numpy(), ratio[best])
+    sample = rows.join(F.broadcast(picked), "id", "left_semi").select("text", "toxic").mapInArrow(featured, "features array<int>, amounts array<double>, toxic int").toArrow()
+    numbers, values = ([np.asarray(x.values) for x in sample[name]] for name in ("features", "amounts"))
+    model.weights, model.bias = _fit(numbers, values, sample["toxic"].to_numpy(), len(best))
     return model
 
 
