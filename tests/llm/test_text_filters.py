@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -66,6 +67,26 @@ def test_licenses_in_other_spelling(spark):
     assert {(r.id, r.license, r.whole) for r in found} == {(1, "MIT", True), (2, "Apache-2.0", False)}
 
 
+def test_whole_licenses_as_they_are_usually_found(spark):
+    known = license_scan.known_licenses(spark)
+    texts = {}
+    for r in known.collect():
+        texts[r.license] = max(texts.get(r.license, ""), r.text, key=len)
+    wrapped = "\n\n".join(textwrap.fill(p, 60) for p in texts["MIT"].split("\n\n"))
+    expected, rows = set(), []
+    for title in ("MIT License\n\nCopyright (c) Microsoft Corporation.\n\n", "The MIT License (MIT)\nCopyright Jane Doe 2020\n\n", "Copyright Jane Doe\n"):
+        expected |= {(len(rows), "MIT", True), (len(rows) + 1, "MIT", False)}
+        rows += [(len(rows), title + wrapped), (len(rows) + 1, f"A program.\n\n{title}{wrapped}\n\nIts manual.")]
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0"):
+        expected.add((len(rows), name, True))
+        rows.append((len(rows), texts[name]))
+    notice = "\n".join(f" * {line}" for line in textwrap.wrap(next(t for n, t in license_scan.NOTICES if n == "GPL-3.0-or-later"), 50))
+    expected.add((len(rows), "GPL-3.0-or-later", False))
+    rows.append((len(rows), f"/*\n{notice}\n */\nint main() {{}}"))
+    found = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert expected <= {(r.id, r.license, r.whole) for r in found}
+
+
 def test_secret_spans_and_ledger(spark):
     # Made-up credentials for the test.
     texts = ["a password = 'hunter22' é🙂 api-key token:abc Secret:XYZ_123.", "AKIA" + "B2" * 9 + " " + "0af9" * 7 + "g" + "ab" * 11, None, "", "token=secret=abcdef1 " * 3]
