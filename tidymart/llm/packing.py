@@ -9,10 +9,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from tokenizers import Tokenizer
 
 from tidymart.llm.texts import documents
-from tidymart.llm.word_ids import WordIds
+from tidymart.llm.word_ids import worker_ids
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -96,11 +95,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
     name = os.path.basename(tokenizer_path)
     text = F.col(text_col)
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).repartition(F.xxhash64("id", F.length("text")))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    rows = rows.repartition(F.xxhash64("id", F.length("text"))).sortWithinPartitions(F.xxhash64("id", "text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(Tokenizer.from_file(SparkFiles.get(name)))
+        words = worker_ids(SparkFiles.get(name))
         next_id = TaskContext.get().partitionId() << 40
         keys, ids, size = [], [], 0
 

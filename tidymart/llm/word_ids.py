@@ -13,8 +13,9 @@ import struct
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Stretches, and words, that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Bytes that a memory of ids may take before it starts afresh, and the longest text that it keeps.
+MEMORY_BYTES = 160_000_000
+LONGEST = 100
 
 #: What the fast way takes: printable ASCII and Latin-1 letters, which lower-case one by one and have no other form.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -30,7 +31,22 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class _Words(dict):
+class _Memory(dict):
+    """Packed ids by text, in bounded memory."""
+
+    size = 0
+
+    def keep(self, text: str, packed: bytes) -> bytes:
+        if len(text) <= LONGEST:
+            self.size += 4 * len(text) + len(packed) + 250  # at most; the rest is Python's own
+            if self.size > MEMORY_BYTES:
+                self.clear()
+                self.size = 0
+            self[text] = packed
+        return packed
+
+
+class _Words(_Memory):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.model, self.letters = tokenizer.model, _byte_letters()
@@ -38,11 +54,10 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         spelled = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
         ids = [t.id for t in self.model.tokenize(spelled)]
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+        return self.keep(word, struct.pack(f"<{len(ids)}I", *ids))
 
 
-class WordIds(dict):
+class WordIds(_Memory):
     """Packed ids by stretch; ``ids(text)`` joins those of a text."""
 
     def __init__(self, tokenizer: Tokenizer):
@@ -59,15 +74,21 @@ class WordIds(dict):
             packed = b"".join(map(self.words.__getitem__, _WORD.findall(stretch.lower())))
         else:
             packed = self._encoded(stretch)
-        self[stretch] = packed
-        return packed
+        return self.keep(stretch, packed)
 
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
         if _UNLIKE_SPACE.search(text):
             return self._encoded(text)
-        for memory in (self, self.words):
-            if len(memory) > REMEMBERED:
-                memory.clear()
         return b"".join(map(self.__getitem__, text.split()))
+
+
+_of_worker: dict[str, WordIds] = {}
+
+
+def worker_ids(tokenizer_file: str) -> WordIds:
+    """The ids that this Python worker remembers for a tokenizer. Spark gives a worker many tasks, which share them."""
+    if tokenizer_file not in _of_worker:
+        _of_worker[tokenizer_file] = WordIds(Tokenizer.from_file(tokenizer_file))
+    return _of_worker[tokenizer_file]
