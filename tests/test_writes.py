@@ -128,4 +128,4 @@ def test_command_line_clean(spark, small_dir, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "cleaned")
     assert main(["clean", "--data", small_dir, "--out", out]) == 0
     assert "web_events" in capsys.readouterr().out
-    assert sorted(os.listdir(out)) == sorted(["_foreign_key_report", *CLEANED_TABLES])
+    assert sorted(os.listdir(out)) == sorted(["_complete", "_foreign_key_report", *CLEANED_TABLES])

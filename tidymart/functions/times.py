@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The export format: date, time, an optional fraction, then " UTC", which may be missing.
 utc_text_pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?( UTC)?$"
 
+# The same format without its liberties, for counting texts that hold a time: at most microseconds, and always " UTC".
+exported_time_pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})? UTC\z"
+
 
 def parse_utc_text(c: Column | str, strict: bool = True) -> Column:
     """Parse exported text to a zone-less ``timestamp_ntz`` with the same wall-clock value.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidymart.functions.text import SENTINEL, contains_token, member_key
-from tidymart.functions.times import utc_text_pattern
+from tidymart.functions.times import exported_time_pattern
 
 
 @dataclass(frozen=True)
@@ -318,7 +318,7 @@ def profile_columns(df: DataFrame, table_name: str, approx: bool = False, lg_k:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"__nulls{i}"))
         if c in strings:
             aggs.append(F.count_if(contains_token(c, SENTINEL)).alias(f"__sent{i}"))
-            aggs.append(F.count_if(F.col(c).rlike(utc_text_pattern)).alias(f"__ts{i}"))
+            aggs.append(F.count_if(F.col(c).rlike(exported_time_pattern)).alias(f"__ts{i}"))
         else:
             aggs += [F.lit(0).cast("bigint").alias(f"__sent{i}"), F.lit(0).cast("bigint").alias(f"__ts{i}")]
         if approx:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidymart.session import freeze
+from tidymart.session import freeze, stored
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order_by: str = "id", name: str = "row_num") -> DataFrame:
@@ -110,3 +110,14 @@ def collapse_duplicates(
         )
     out = df.groupBy(*keys).agg(F.min(order_by).alias(order_by), F.count(F.lit(1)).alias(name))
     return out.select(order_by, *keys, name)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows equal in every column once, without shuffling whole rows that have no equal.
+
+    A row's hash is shuffled instead; only rows whose hash occurs again are compared in full.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    again = stored(hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__hash"), "repeated-hashes")
+    single = hashed.join(again, "__hash", "left_anti").drop("__hash")
+    return single.unionByName(hashed.join(again, "__hash", "left_semi").drop("__hash").distinct())

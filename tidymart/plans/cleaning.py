@@ -27,7 +27,7 @@ from tidymart.plans.model import (
     UNNAMED_PRODUCT,
 )
 from tidymart.session import join_path, new_location, stored
-from tidymart.sources.sinks import ChecksFailed, write_table
+from tidymart.sources.sinks import ChecksFailed, mark_complete, write_table
 from tidymart.sources.tables import load_postal_lookup, load_table, load_tables, table_path
 
 
@@ -184,6 +184,7 @@ def write_cleaned_layer(
     for name in CLEANED_TABLES:
         if name != "products":
             write_table(tables[name], join_path(out_dir, name))
+    mark_complete(spark, out_dir, CLEANED_TABLES)
     return out_dir
 
 

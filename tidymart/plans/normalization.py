@@ -36,7 +36,7 @@ from tidymart.plans.model import (
     FINAL_TABLES,
 )
 from tidymart.session import join_path, new_location, stored
-from tidymart.sources.sinks import ChecksFailed, read_tables, write_table
+from tidymart.sources.sinks import ChecksFailed, read_tables, write_tables
 from tidymart.sources.tables import load_table, table_path
 
 ORDER_LINE_KEYS = ("order_id", "product_id")
@@ -163,10 +163,8 @@ def write_final_model(spark: SparkSession, cleaned_dir: str, out_dir: str | None
     cleaned = read_tables(spark, cleaned_dir, CLEANED_TABLES)
     tables = normalize_tables(cleaned)
     constraints, keys = gate_final_model(tables)
-    for name in FINAL_TABLES:
-        write_table(tables[name], join_path(out_dir, name))
-    write_table(constraints.coalesce(1), join_path(out_dir, "_dimension_constraints"))
-    write_table(keys.coalesce(1), join_path(out_dir, "_foreign_key_report"))
+    reports = {"_dimension_constraints": constraints.coalesce(1), "_foreign_key_report": keys.coalesce(1)}
+    write_tables(tables | reports, out_dir)
     return out_dir
 
 
