@@ -8,11 +8,13 @@ with a gap, because its parent grows with the data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymart.functions.text import is_sentinel
+from tidymart.session import stored
 
 
 def compare_with_parent(
@@ -97,6 +99,10 @@ def backfill_from_parent(
     return done.unionByName(filled.select(*child.columns))
 
 
+#: Keys of a lookup that are broadcast. Above this, only the rows that need repair are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
+
+
 def repair_by_lookup(
     df: DataFrame,
     col: str,
@@ -110,20 +116,25 @@ def repair_by_lookup(
     ``on`` pairs a row expression with a lookup key column; keys compare exactly. The lookup
     is reduced to the smallest non-null value per key, so ambiguous keys resolve the same
     way every run and a null value counts as no match. Rows outside ``needs_repair`` and
-    rows without a match keep their value.
+    rows without a match keep their value. The reduced lookup is stored first, to know its size.
     """
-    keys = [k for _, k in on]
-    ref = one_row_per_key(
-        lookup.where(F.col(value).isNotNull()).select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], value),
-        [f"__k{i}" for i in range(len(keys))],
-        {"__repair": value},
-    )
-    cond = None
-    for i, (expr, _) in enumerate(on):
-        term = expr == F.col(f"__k{i}")
-        cond = term if cond is None else cond & term
+    keys = [f"__k{i}" for i in range(len(on))]
+    entries = lookup.where(F.col(value).isNotNull()).select(*[F.col(k).alias(n) for n, (_, k) in zip(keys, on)], F.col(value).alias("__repair"))
+    ref = stored(one_row_per_key(entries, keys, {"__repair": "__repair"}), "lookup")
+    cond = reduce(lambda a, b: a & b, [expr == F.col(k) for k, (expr, _) in zip(keys, on)])
     repaired = F.coalesce(F.when(needs_repair, F.col("__repair")), F.col(col))
-    return df.join(ref, cond, "left").withColumn(col, repaired).select(*df.columns)
+    if ref.count() <= BROADCAST_KEYS:
+        return df.join(F.broadcast(ref), cond, "left").withColumn(col, repaired).select(*df.columns)
+    needs = F.coalesce(needs_repair, F.lit(False))
+    joined = df.where(needs).join(ref, cond, "left").withColumn(col, repaired)
+    return df.where(~needs).unionByName(joined.select(*df.columns))
+
+
+def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, value, n): each key's most frequent ``value`` and its rows; ties go to the smallest. Text compares exactly."""
+    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy(*keys).agg(F.min(F.struct((-F.col("n")).alias("less"), F.col(value).alias("value"))).alias("best"))
+    return best.select(*keys, F.col("best.value").alias(value), (-F.col("best.less")).alias("n"))
 
 
 # Country names in the user table and the lookup's country codes, as the project maps them.

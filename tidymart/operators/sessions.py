@@ -101,6 +101,12 @@ def session_traffic_sources(events: DataFrame, source: str = "traffic_source") -
     )
 
 
+def session_starts(events: DataFrame, source: str = "traffic_source") -> DataFrame:
+    """Per session, with or without a purchase: its ``start`` time and the traffic source of its first event."""
+    first = session_parts(events, source=source)
+    return first.select(*SESSION_KEYS, F.col("first.ts").alias("start"), F.when(~F.col("first_source.missing"), F.col("first_source.v")).alias(source))
+
+
 def avg_time_to_purchase(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sessions, mean and total ``time_taken``, overall or per ``by`` group."""
     g = sessions.groupBy(*by) if by else sessions.groupBy()

@@ -18,6 +18,7 @@ from tidymart.functions.times import micros_between, parse_utc_text
 from tidymart.operators.dimensions import build_dimension
 from tidymart.plans.cleaning import clean_products_job
 from tidymart.plans.model import CANCELLED
+from tidymart.session import stored
 from tidymart.sources.tables import load_table
 
 _MONEY = "decimal(38,8)"
@@ -268,3 +269,37 @@ def product_margin_by_department_job(spark: SparkSession, data_dir: str) -> Data
         F.avg(F.when(has_cost, margin)).alias("avg_margin"),
         F.avg(F.when(has_cost & (F.col("retail_price") > 0), margin / F.col("retail_price") * 100.0)).alias("avg_margin_pct"),
     )
+
+
+def regional_category_gaps(lines: DataFrame) -> DataFrame:
+    """Sales of each category in each state beside what the country's sales lead one to expect.
+
+    ``lines`` has (country, state, category, units, revenue). Every state of a country is combined with every
+    category of that country. ``expected_revenue`` is the state's revenue times the category's share of the
+    country's; ``ratio`` is revenue over it, below 1 where the category sells worse than in the country.
+    """
+    cells = stored(lines.groupBy("country", "state", "category").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")), "regional-categories")
+    total = lambda *keys, name: cells.groupBy(*keys).agg(F.sum("revenue").alias(name))
+    states, categories = total("country", "state", name="of_state"), total("country", "category", name="of_category")
+    # States and categories are few per country; their pairs are the rows asked for.
+    grid = states.alias("s").join(categories.alias("c"), F.col("s.country").eqNullSafe(F.col("c.country"))).select("s.*", "c.category", "c.of_category")
+    countries = total("country", name="of_country")
+    grid = grid.alias("g").join(countries.alias("t"), F.col("g.country").eqNullSafe(F.col("t.country"))).select("g.*", "t.of_country").alias("g")
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"x.{c}")) for c in ("country", "state", "category")]
+    rows = grid.join(cells.alias("x"), same[0] & same[1] & same[2], "left")
+    double = lambda c: F.col(c).cast("double")
+    expected = ratio(double("of_state") * double("of_category"), F.col("of_country"))
+    revenue = F.coalesce(double("x.revenue"), F.lit(0.0))
+    return rows.select(
+        "g.country", "g.state", "g.category", F.coalesce("x.units", F.lit(0)).cast("bigint").alias("units"), revenue.alias("revenue"),
+        expected.alias("expected_revenue"), ratio(revenue, expected).alias("ratio"),
+    )
+
+
+def regional_category_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories per state that sell better or worse than in the country as a whole."""
+    items, orders, users, products = _tables(spark, data_dir, "order_items", "shop_orders", "shop_users", "products")
+    known = products.where(F.col("id").isNotNull())
+    lines = _priced(sold_lines(items, orders), known, ["user_id"], {"category": "category", "known_id": "id"}).where("known_id is not null")
+    per_user = lines.groupBy("user_id", "category").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    return regional_category_gaps(per_user.join(users.select(F.col("id").alias("user_id"), "country", "state"), "user_id"))

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidymart.functions.numeric import ratio
+from tidymart.functions.times import micros_between
 from tidymart.operators import sessions as ops
+from tidymart.operators.asof import latest_before
 from tidymart.operators.repair import parse_utc_timestamps
+from tidymart.plans.cleaning import clean_orders
+from tidymart.plans.sales import sold_lines
 from tidymart.session import stored
 from tidymart.sources.tables import load_table
 
@@ -76,3 +81,36 @@ def session_path_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(before & (kind == "product"), F.col("id"))).cast("bigint").alias("product_views"),
         F.count_distinct(F.when(before & (kind == "cart"), F.col("id"))).cast("bigint").alias("cart_events"),
     )
+
+
+def attribute_orders_to_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the user's web session that began last before it: its id, start, traffic source and the seconds between.
+
+    These are null without such a session. A session may lead to several orders, and may lie far back.
+    """
+    events = timed_events(spark, data_dir).where("user_id is not null")
+    starts = ops.session_starts(events).select("user_id", "session_id", F.col("start").alias("created_at"), "traffic_source")
+    orders = clean_orders(load_table(spark, data_dir, "shop_orders")).select("user_id", "created_at", F.col("id").alias("order_id"))
+    found = latest_before(orders, starts, "user_id", "created_at", "session_id")
+    return found.select(
+        "order_id", "latest.session_id", F.col("latest.created_at").alias("session_start"), "latest.traffic_source",
+        F.floor(micros_between("latest.created_at", "created_at") / 1_000_000).alias("seconds_before"),
+    )
+
+
+VIEWED = "/product/"
+
+
+def product_views_and_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: views of its page, sessions that viewed it, units sold, and units per view (null without a view).
+
+    A view is an event whose address is exactly the product's page; copies of an event count once.
+    """
+    events = load_table(spark, data_dir, "web_events").where(F.col("uri").startswith(VIEWED))
+    views = events.groupBy("uri").agg(F.count_distinct("id").alias("views"), F.count_distinct("session_id").alias("viewing_sessions"))
+    sold = sold_lines(load_table(spark, data_dir, "order_items"), load_table(spark, data_dir, "shop_orders"))
+    units = sold.groupBy("product_id").agg(F.count(F.lit(1)).alias("units"))
+    products = load_table(spark, data_dir, "products").select(F.col("id").alias("product_id"), F.concat(F.lit(VIEWED), F.col("id").cast("string")).alias("uri"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("views", "viewing_sessions", "units")]
+    both = products.join(views, "uri", "left").join(units, "product_id", "left").select("product_id", *counts)
+    return both.withColumn("units_per_view", ratio(F.col("units"), F.col("views")))
