@@ -7,10 +7,12 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows, duck_over
-from tidymart.plans import audits, brands, build, cities, cleaning, normalization, quarantine, reference_sql, reference_sql_names, sales, sessions
+from tidymart.plans import (
+    audits, brands, build, cities, cleaning, normalization, quarantine, reference_sql, reference_sql_names, sales, sessions, upkeep,
+)
 from tidymart.streaming import clean_events, purchase_sessions
 
-_MODULES = (cleaning, audits, normalization, build, sales, sessions, brands, clean_events, purchase_sessions, quarantine, cities)
+_MODULES = (cleaning, audits, normalization, build, sales, sessions, brands, clean_events, purchase_sessions, quarantine, cities, upkeep)
 
 
 def job_for(name: str):

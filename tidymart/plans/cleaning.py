@@ -166,15 +166,17 @@ def write_cleaned_layer(
     data_dir: str,
     out_dir: str | None = None,
     brand_overrides=None,
+    raw: Mapping[str, DataFrame] | None = None,
 ) -> str:
     """Read the raw tables, gate on the time check, and write the cleaned layer and the
-    key report under a new folder; returns the folder.
+    key report under a new folder; returns the folder. ``raw`` gives the tables, if not all
+    of their rows are wanted.
 
     Products are written first and read back, so the inventory back-fill and every later
     step read files rather than recomputing the repairs.
     """
     out_dir = out_dir or new_location(spark, "cleaned")
-    raw = load_tables(spark, data_dir, CLEANED_TABLES)
+    raw = raw or load_tables(spark, data_dir, CLEANED_TABLES)
     check_times_parse(raw)
     lookup = _lookup(spark, data_dir)
     write_table(check_foreign_keys(raw, RAW_RELATIONSHIPS).coalesce(1), join_path(out_dir, "_foreign_key_report"))
