@@ -1,7 +1,10 @@
-"""Search for columns that another column almost determines."""
+"""Search tables for structure that nobody declared: columns that another determines, and foreign keys."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from tidymart.operators.duplicates import distinct_rows
@@ -46,3 +49,34 @@ def redundant_columns(df: DataFrame, max_share: float = 0.05) -> DataFrame:
     name = lambda c: F.array(*map(F.lit, columns))[F.col(c)]
     kept = found.where((F.col("surplus_rows") > 0) & (F.col("exception_rows") <= max_share * F.col("surplus_rows")))
     return kept.select(name("a").alias("determinant"), name("b").alias("dependent"), "surplus_rows", "exception_rows")
+
+
+def find_foreign_keys(tables: Mapping[str, DataFrame], max_share: float = 0.05) -> DataFrame:
+    """The column that each column seems to refer to: (child_table, child_column, parent_table, parent_column, child_rows, orphan_rows, used_keys).
+
+    A parent column has no missing and no repeated value. It fits a child column of its type, any but ``id``,
+    if at most ``max_share`` of the child's rows hold a value that it lacks; rows equal in every column count
+    once. Of several, the one with the largest share of its values in use is taken, then the first by name.
+    All columns' values are counted in one pass, and only these counts are joined.
+    """
+    columns, cells = [], []
+    for table, df in tables.items():
+        own = [F.struct(F.lit(len(columns) + i).alias("c"), F.lit(t).alias("type"), F.col(c).cast("string").alias("value")) for i, (c, t) in enumerate(df.dtypes)]
+        columns += [(table, c) for c in df.columns]
+        cells.append(distinct_rows(df).select(F.explode(F.array(*own)).alias("cell")).select("cell.*"))
+    values = stored(reduce(DataFrame.unionByName, cells).groupBy("c", "type", "value").agg(F.count(F.lit(1)).alias("n")), "column-values")
+    known = F.col("value").isNotNull()
+    sizes = values.groupBy("c").agg(F.sum(F.when(known, F.col("n"))).alias("rows"), F.max(F.when(known, F.col("n")).otherwise(F.lit(2))).alias("most"))
+    sizes = {r.c: r for r in sizes.collect()}  # a row per column
+    parents = [c for c, r in sizes.items() if r.most == 1]
+    child = values.where(known & ~F.col("c").isin([i for i, (_, c) in enumerate(columns) if c == "id"])).select(F.col("c").alias("child"), "type", "value", "n")
+    parent = values.where(F.col("c").isin(parents)).select(F.col("c").alias("parent"), "type", "value")
+    used = child.join(parent, ["type", "value"]).where("child <> parent").groupBy("child", "parent").agg(F.sum("n").alias("matched"), F.count(F.lit(1)).alias("used"))
+    best = {}
+    for r in used.collect():  # at most a row per pair of columns
+        rows = sizes[r.child].rows
+        if rows - r.matched <= max_share * rows:
+            best.setdefault(r.child, []).append((-r.used / sizes[r.parent].rows, columns[r.parent], rows, rows - r.matched, r.used))
+    found = [(*columns[c], *parent, *counts) for c, fitting in best.items() for _, parent, *counts in [min(fitting)]]
+    schema = "child_table string, child_column string, parent_table string, parent_column string, child_rows long, orphan_rows long, used_keys long"
+    return next(iter(tables.values())).sparkSession.createDataFrame(found, schema)

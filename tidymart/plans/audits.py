@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidymart.functions.text import is_sentinel
 from tidymart.operators import aggregates, audits, lookups, repair, rows
-from tidymart.operators.dependencies import redundant_columns
+from tidymart.operators.dependencies import find_foreign_keys, redundant_columns
 from tidymart.plans.cleaning import clean_orders, clean_users_job, clean_web_events_job
 from tidymart.plans.model import ID_TABLES, RAW_RELATIONSHIPS, TIME_COLUMNS
 from tidymart.sources.tables import load_table, load_tables
@@ -418,3 +418,8 @@ def find_redundant_columns_job(spark: SparkSession, data_dir: str, max_share: fl
     """Column pairs of the raw tables where one almost determines the other, with the exceptions."""
     found = [redundant_columns(load_table(spark, data_dir, t), max_share).select(F.lit(t).alias("table_name"), "*") for t in DEPENDENCY_TABLES]
     return _union(found)
+
+
+def find_foreign_keys_job(spark: SparkSession, data_dir: str, max_share: float = 0.05) -> DataFrame:
+    """Columns of the raw tables that seem to refer to another table's key."""
+    return find_foreign_keys(load_tables(spark, data_dir), max_share)

@@ -7,12 +7,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidymart.functions.text import is_sentinel
 from tidymart.functions.times import parse_utc_text
 from tidymart.operators import dimensions as dims, sessions, upserts
 from tidymart.operators.rows import drop_columns
-from tidymart.plans.cleaning import clean_orders, clean_users, write_cleaned_layer
+from tidymart.plans.cleaning import clean_orders, clean_products, clean_users, write_cleaned_layer
 from tidymart.plans.model import CLEANED_TABLES, FINAL_TABLES, TIME_COLUMNS
-from tidymart.plans.normalization import ORDER_LINE_KEYS, collapse_order_items, encode_users, gate_final_model, normalize_tables, traffic_source_dimension
+from tidymart.plans.normalization import (
+    ORDER_LINE_KEYS, collapse_order_items, encode_products, encode_users, gate_final_model, normalize_tables, traffic_source_dimension,
+)
 from tidymart.plans.sessions import timed_events
 from tidymart.session import new_location, stored
 from tidymart.sources.sinks import read_tables
@@ -20,6 +23,8 @@ from tidymart.sources.tables import load_postal_lookup, load_table, load_tables,
 from tidymart.sources.versions import publish, published
 
 CUTOFF = "2024-01-01 00:00:00"
+#: Registers of a distinct-value sketch, as a power of two: a standard error of 0.8 %, and exact counts of few values.
+SKETCH_BITS = 14
 #: Ids of the raw order lines that the final lines already count, so that none is counted twice.
 COUNTED_LINES = "counted_order_lines"
 SESSION_TABLE, SESSION_PARTS = "start_to_end_purchase_events", "session_parts"
@@ -134,6 +139,83 @@ def incremental_session_load_job(spark: SparkSession, data_dir: str, last_loaded
     return load_session_batch(spark, folder, events.where(F.col("id") > last_loaded_id))
 
 
+# Products ----------------------------------------------------------------------------------
+
+PRODUCT_DIMENSIONS = {"categories": "category", "brands": "brand", "departments": "department"}
+#: A digest of each product as it was last exported.
+EXPORTED = "exported_products"
+
+
+def load_products(spark: SparkSession, folder: str, export: DataFrame) -> DataFrame:
+    """Bring the published products and their dimensions up to date with an export; returns the products that it adds or alters.
+
+    Only products with another value than in their last export are cleaned and encoded anew. New categories,
+    brands and departments get the next ids; others keep theirs. Products that the export lacks stay. The first
+    export starts the tables.
+    """
+    content = F.sha2(F.to_json(F.struct(*export.columns), {"ignoreNullFields": "false"}), 256)
+    digests = stored(export.select("id", content.alias("digest")), "product-digests")
+    now = published(spark, folder)
+    known = now.get(EXPORTED, digests.limit(0))
+    news = stored(upserts.with_keys_of(digests, known, ["id", "digest"], present=False), "new-products")
+    cleaned = stored(upserts.with_keys_of(clean_products(export), news, ["id"]), "cleaned-products")
+    extended = {n: dims.extend_dimension(now[n], cleaned, col=c) if now else dims.build_dimension(cleaned, c) for n, c in PRODUCT_DIMENSIONS.items()}
+    encoded = stored(encode_products(cleaned, extended), "encoded-products")
+    products = upserts.replace_rows(now["products"], encoded, ["id"]) if now else encoded
+    publish(spark, folder, {**extended, "products": products, EXPORTED: upserts.replace_rows(known, news, ["id"])})
+    updated = known.select("id").withColumn("known", F.lit(True))
+    change = F.when(F.col("known"), "updated").otherwise("added").alias("change")
+    return encoded.join(updated, "id", "left").select("id", change, "name", "retail_price", "category_id", "brand_id", "department_id")
+
+
+# Column profiles ---------------------------------------------------------------------------
+
+PROFILES = "column_profiles"
+PROFILED_TABLES = ("shop_users", "shop_orders", "order_items", "inventory_items", "web_events")
+
+
+def profile_loads(df: DataFrame, table: str) -> DataFrame:
+    """(load_year, table_name, column_name, rows, nulls, sentinels, sketch) per year of ``created_at`` and column, in one pass."""
+    year = F.year(parse_utc_text("created_at")).alias("load_year")
+    text = {c for c, kind in df.dtypes if kind == "string"}
+    each = [
+        F.struct(
+            F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("nulls"),
+            (F.count_if(is_sentinel(c)) if c in text else F.lit(0).cast("long")).alias("sentinels"),
+            F.hll_sketch_agg(F.col(c).cast("string"), F.lit(SKETCH_BITS)).alias("sketch"),
+        ).alias(f"c{i}")
+        for i, c in enumerate(df.columns)
+    ]
+    wide = df.groupBy(year).agg(F.count(F.lit(1)).alias("rows"), *each)
+    columns = F.explode(F.array(*[f"c{i}" for i in range(len(each))])).alias("c")
+    return wide.select("load_year", F.lit(table).alias("table_name"), "rows", columns).select("load_year", "table_name", "c.column_name", "rows", "c.nulls", "c.sentinels", "c.sketch")
+
+
+def store_profiles(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Profile the rows of whole years and keep the profiles; those of a year that is loaded again are replaced."""
+    new = stored(reduce(DataFrame.unionByName, [profile_loads(df, n) for n, df in tables.items()]), "column-profiles")
+    known = published(spark, folder).get(PROFILES, new.limit(0))
+    publish(spark, folder, {PROFILES: upserts.replace_rows(known, new, ["load_year", "table_name", "column_name"])})
+
+
+def merged_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored load beside the table up to and including it, merged from the stored profiles alone."""
+    profiles = published(spark, folder)[PROFILES]
+    column = ["table_name", "column_name"]
+    loads = profiles.select("load_year", *column, *[F.col(c).alias(f"load_{c}") for c in ("rows", "nulls", "sentinels")])
+    until = loads.join(profiles.withColumnRenamed("load_year", "year"), column).where("year <= load_year")
+    sums = [F.sum(c).alias(c) for c in ("rows", "nulls", "sentinels")]
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct_values")
+    return until.groupBy("load_year", *column, "load_rows", "load_nulls", "load_sentinels").agg(*sums, distinct)
+
+
+def profile_columns_by_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a profile of each year's rows and merge them, to follow missing and distinct values over the years."""
+    folder = out_dir or new_location(spark, "profiles")
+    store_profiles(spark, folder, load_tables(spark, data_dir, PROFILED_TABLES))
+    return merged_profiles(spark, folder)
+
+
 # The whole model ---------------------------------------------------------------------------
 
 
