@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tidymart.operators.rows import add_columns
 from tidymart.session import freeze
 
 
@@ -30,5 +31,4 @@ def latest_before(events: DataFrame, states: DataFrame, by: str, time: str, tie:
     earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = ends.select("key", "part", F.last("end", ignorenulls=True).over(earlier).alias("far"))
     joined = found.join(before, ["key", "part"]).select("event.*", F.coalesce("near", "far").alias("latest"))
-    unkeyed = events.where(~keyed).withColumn("latest", F.lit(None).cast(joined.schema["latest"].dataType))
-    return joined.unionByName(unkeyed)
+    return joined.unionByName(add_columns(events.where(~keyed), {"latest": joined.schema["latest"].dataType}))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymart.functions.text import member_key
+from tidymart.operators.duplicates import number_within_groups
 from tidymart.session import freeze, stored
 
 def dense_ids(df: DataFrame, order_col: str, id_col: str = "id", start: int | Column = 1) -> DataFrame:
@@ -59,6 +60,18 @@ def build_dimension(values: DataFrame, col: str, id_col: str = "id", name: str =
     return stored(dense_ids(members, "__key", id_col).select(id_col, name), f"{col}-dimension")
 
 
+def build_dimensions(values: DataFrame) -> DataFrame:
+    """Build many dimensions at once: (dimension, id, name), stored, from (dimension, stage, value) rows.
+
+    Members are numbered by the earliest ``stage`` in which they occur, then by key, and are named by their smallest
+    spelling in that stage. Nulls are skipped.
+    """
+    first = F.min(F.struct("stage", F.col("value").alias("name"))).alias("first")
+    members = values.where("value is not null").groupBy("dimension", member_key("value").alias("key")).agg(first)
+    ordered = members.select("dimension", F.struct("first.stage", "key").alias("order"), "first.name")
+    return stored(number_within_groups(ordered, ["dimension"], "order", "id").select("dimension", "id", "name"), "dimensions")
+
+
 def extend_dimension(
     dim: DataFrame,
     names: DataFrame | Sequence[str],

@@ -46,15 +46,10 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order_by: str = "id
 def find_duplicates(df: DataFrame, keys: Sequence[str], order_by: str = "id", name: str = "row_num") -> DataFrame:
     """Each surplus row of a key group with its position (2, 3, ...) by ascending ``order_by``.
 
-    Only groups with more than one row are numbered: a hash aggregation (combined map-side)
-    finds them first, so single rows never take part in the numbering.
+    Only groups with more than one row are numbered: their sizes come from a hash aggregation
+    (combined map-side), so single rows never take part in the numbering.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size")).where(F.col("__size") > 1)
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"__s_{k}"))
-        cond = term if cond is None else cond & term
-    repeated = df.join(sizes.select(*[F.col(k).alias(f"__s_{k}") for k in keys]), cond, "left_semi")
+    repeated = attach_group_count(df, keys, "__size").where(F.col("__size") > 1).drop("__size")
     return number_within_groups(repeated, keys, order_by, name).where(F.col(name) > 1)
 
 

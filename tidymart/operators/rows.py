@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tidymart.functions.text import SENTINEL, is_sentinel
 
@@ -45,7 +46,7 @@ def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.drop(*cols)
 
 
-def add_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def add_columns(df: DataFrame, types: Mapping[str, str | DataType]) -> DataFrame:
     """Add typed, all-null columns; an existing name is an error."""
     clash = [c for c in types if c in df.columns]
     if clash:

@@ -14,10 +14,12 @@ from tidymart.sources.sinks import read_tables
 _MONEY = "decimal(38,8)"
 
 
-def written_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Clean and normalize the raw tables, and read the written model back."""
-    refuse_collapsed_items(spark, data_dir)
-    return read_tables(spark, write_final_model(spark, write_cleaned_layer(spark, data_dir)), FINAL_TABLES)
+def written_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> dict[str, DataFrame]:
+    """The final model under ``model_dir``, or without one, a new model of the raw tables."""
+    if model_dir is None:
+        refuse_collapsed_items(spark, data_dir)
+        model_dir = write_final_model(spark, write_cleaned_layer(spark, data_dir))
+    return read_tables(spark, model_dir, FINAL_TABLES)
 
 
 def orders_with_sales(model: dict[str, DataFrame]) -> DataFrame:
@@ -68,11 +70,11 @@ def compare_regional_sales(raw: DataFrame, model: dict[str, DataFrame]) -> DataF
     return sides.withColumn("matches", (F.col("raw_orders") == F.col("model_orders")) & (F.col("raw_units") == F.col("model_units")) & near)
 
 
-def sales_by_traffic_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_traffic_source_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Units and revenue per user traffic source and month, from the written model."""
-    return sales_by_traffic_source(written_model(spark, data_dir))
+    return sales_by_traffic_source(written_model(spark, data_dir, model_dir))
 
 
-def reconcile_model_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_model_sales_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Regional sales from the written model beside those from the raw tables, to show that normalization keeps them."""
-    return compare_regional_sales(regional_sales_job(spark, data_dir), written_model(spark, data_dir))
+    return compare_regional_sales(regional_sales_job(spark, data_dir), written_model(spark, data_dir, model_dir))

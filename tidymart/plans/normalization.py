@@ -11,6 +11,7 @@ checked before anything is written.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tidymart.operators import dimensions as dims
 from tidymart.operators.audits import check_constraints, check_foreign_keys
 from tidymart.operators.duplicates import collapse_duplicates, find_duplicates
+from tidymart.operators.lookups import restore_attributes
 from tidymart.operators.rows import drop_columns, retire_table
 from tidymart.operators.sessions import purchase_sessions
 from tidymart.plans.cleaning import (
@@ -50,40 +52,42 @@ def traffic_source_dimension(users: DataFrame, events: DataFrame) -> DataFrame:
     return dims.extend_dimension(dim, events, col="traffic_source")
 
 
+PRODUCT_TEXTS = {"category": "categories", "brand": "brands", "department": "departments"}
+USER_TEXTS = {"traffic_source": "traffic_sources"}
+EVENT_TEXTS = {"browser": "browsers", "traffic_source": "traffic_sources", "event_type": "event_types"}
+
+
 def build_dimensions(products: DataFrame, users: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
-    """All six dimensions, each a table written in the shared folder. The events are scanned
-    once, for their distinct combinations of the three texts."""
-    events = stored(events.select("browser", "traffic_source", "event_type").distinct(), "event-texts")
-    return {
-        "categories": dims.build_dimension(products, "category"),
-        "brands": dims.build_dimension(products, "brand"),
-        "departments": dims.build_dimension(products, "department"),
-        "traffic_sources": traffic_source_dimension(users, events),
-        "browsers": dims.build_dimension(events, "browser"),
-        "event_types": dims.build_dimension(events, "event_type"),
-    }
+    """All six dimensions, numbered together. Each table is scanned once; the traffic sources are those of
+    ``traffic_source_dimension``."""
+    values = []
+    for df, texts, stage in ((products, PRODUCT_TEXTS, 0), (users, USER_TEXTS, 0), (events, EVENT_TEXTS, len(ADDED_TRAFFIC_SOURCES) + 1)):
+        each = F.array(*[F.struct(F.lit(name).alias("dimension"), F.lit(stage).alias("stage"), F.col(c).alias("value")) for c, name in texts.items()])
+        values.append(df.select(F.explode(each).alias("v")).select("v.*"))
+    added = [("traffic_sources", stage, name) for stage, name in enumerate(ADDED_TRAFFIC_SOURCES, 1)]
+    values.append(products.sparkSession.createDataFrame(added, "dimension string, stage int, value string"))
+    found = dims.build_dimensions(reduce(DataFrame.unionByName, values))
+    return {name: found.where(F.col("dimension") == name).select("id", "name") for name in DIMENSION_TABLES}
+
+
+def _encode(df: DataFrame, texts: Mapping[str, str], d: Mapping[str, DataFrame]) -> DataFrame:
+    """``df`` with each text column replaced by its id in the dimension named for it."""
+    return dims.extract_dimensions(df, {c: f"{c}_id" for c in texts}, {c: d[n] for c, n in texts.items()})[0]
 
 
 def encode_products(products: DataFrame, d: Mapping[str, DataFrame]) -> DataFrame:
     """Products with category, brand and department replaced by dimension ids."""
-    out = dims.encode_foreign_key(products, "category", d["categories"], "category_id")
-    out = dims.encode_foreign_key(out, "brand", d["brands"], "brand_id")
-    out = dims.encode_foreign_key(out, "department", d["departments"], "department_id")
-    return drop_columns(out, ["category", "brand", "department"])
+    return _encode(products, PRODUCT_TEXTS, d)
 
 
 def encode_users(users: DataFrame, d: Mapping[str, DataFrame]) -> DataFrame:
     """Users with the traffic source replaced by its dimension id."""
-    out = dims.encode_foreign_key(users, "traffic_source", d["traffic_sources"], "traffic_source_id")
-    return drop_columns(out, ["traffic_source"])
+    return _encode(users, USER_TEXTS, d)
 
 
 def encode_web_events(events: DataFrame, d: Mapping[str, DataFrame]) -> DataFrame:
     """Web events with browser, traffic source and event type replaced by dimension ids."""
-    out = dims.encode_foreign_key(events, "browser", d["browsers"], "browser_id")
-    out = dims.encode_foreign_key(out, "traffic_source", d["traffic_sources"], "traffic_source_id")
-    out = dims.encode_foreign_key(out, "event_type", d["event_types"], "event_type_id")
-    return drop_columns(out, ["browser", "traffic_source", "event_type"])
+    return _encode(events, EVENT_TEXTS, d)
 
 
 def collapse_order_items(items: DataFrame) -> DataFrame:
@@ -288,44 +292,23 @@ def normalize_shop_tables_job(spark: SparkSession, data_dir: str, out_dir: str |
     return model_summary(spark, out_dir)
 
 
-def check_final_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphans of the twelve final relationships over the tables that the normalization writes."""
-    refuse_collapsed_items(spark, data_dir)
-    model = write_final_model(spark, write_cleaned_layer(spark, data_dir))
-    return check_foreign_keys(read_tables(spark, model, FINAL_TABLES), FINAL_RELATIONSHIPS)
+def check_final_foreign_keys_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Orphans of the twelve final relationships over the model under ``model_dir``, or a new one of the raw tables."""
+    if model_dir is None:
+        refuse_collapsed_items(spark, data_dir)
+        model_dir = write_final_model(spark, write_cleaned_layer(spark, data_dir))
+    return check_foreign_keys(read_tables(spark, model_dir, FINAL_TABLES), FINAL_RELATIONSHIPS)
 
 
 def order_items_with_details(final: Mapping[str, DataFrame]) -> DataFrame:
     """Final order lines with product and order details read back through their keys."""
-    products = final["products"]
-    named = products
-    for id_col, dim_name, out in (
-        ("category_id", "categories", "category"),
-        ("brand_id", "brands", "brand"),
-        ("department_id", "departments", "department"),
-    ):
-        d = final[dim_name].select(F.col("id").alias(f"__{out}_id"), F.col("name").alias(out))
-        named = named.join(d, F.col(id_col) == F.col(f"__{out}_id"), "left")
-    p = named.select(
-        F.col("id").alias("__pid"),
-        F.col("name").alias("product_name"),
-        "retail_price",
-        "category",
-        "brand",
-        "department",
-    )
-    o = final["shop_orders"].select(
-        F.col("id").alias("__oid"),
-        F.col("status").alias("order_status"),
-        "user_id",
-        F.col("created_at").alias("order_created_at"),
-    )
-    lines = final["order_items"]
-    out = lines.join(p, F.col("product_id") == F.col("__pid"), "left").join(o, F.col("order_id") == F.col("__oid"), "left")
-    return out.select(
-        "id", "order_id", "product_id", "quantity", "product_name", "retail_price", "category", "brand",
-        "department", "order_status", "user_id", "order_created_at",
-    )
+    named = final["products"]
+    for text, name in PRODUCT_TEXTS.items():
+        named = restore_attributes(named, final[name], f"{text}_id", "id", {text: "name"})
+    product = {"product_name": "name", "retail_price": "retail_price", "category": "category", "brand": "brand", "department": "department"}
+    order = {"order_status": "status", "user_id": "user_id", "order_created_at": "created_at"}
+    out = restore_attributes(final["order_items"], named, "product_id", "id", product)
+    return restore_attributes(out, final["shop_orders"], "order_id", "id", order)
 
 
 def order_items_with_details_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidymart.functions.text import is_sentinel
 from tidymart.functions.times import parse_utc_text
 from tidymart.operators import dimensions as dims, sessions, upserts
+from tidymart.operators.duplicates import deduplicate
 from tidymart.operators.rows import drop_columns
 from tidymart.plans.cleaning import clean_orders, clean_products, clean_users, write_cleaned_layer
 from tidymart.plans.model import CLEANED_TABLES, FINAL_TABLES, TIME_COLUMNS
@@ -56,10 +57,11 @@ def load_order_batch(spark: SparkSession, folder: str, users: DataFrame, orders:
     """Bring the published orders, order lines and users up to date with a batch of raw rows, in one new version.
 
     Batch orders replace their former version. New lines of a known order and product add to its quantity,
-    and the lowest id stays. New users are added; known traffic sources keep their ids. Loading rows again,
-    alone or among others, changes nothing.
+    and the lowest id stays. New users are added; known traffic sources keep their ids. Rows may come twice, in a
+    batch or in several, without changing anything.
     """
     now = published(spark, folder)
+    users, orders, items = (deduplicate(df, ["id"], "created_at") for df in (users, orders, items))
     users = upserts.with_keys_of(users, now["shop_users"], ["id"], present=False)
     sources = dims.extend_dimension(now["traffic_sources"], users, col="traffic_source")
     lines = stored(upserts.with_keys_of(items, now[COUNTED_LINES], ["id"], present=False), "new-order-lines")
