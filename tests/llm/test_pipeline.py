@@ -26,8 +26,8 @@ def test_odd_rows_pass_all_stages(spark, test_data_root):
 def test_rows_without_an_id_of_their_own(spark, small_dir):
     passage = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).where("size(split(text, ' ')) > 25").first().text
     rows = [(1, "one text of some words"), (1, "one text of some words"), (None, "one text of some words"), (None, "quite another matter here"), (None, passage), (2, passage), (2, "a third and clean one")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, Row_Key string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect()
-    assert len(kept) == 4 and {tuple(r) for r in kept} == {rows[0], rows[3], rows[5], rows[6]}
+    assert len(kept) == 4 and {tuple(r) for r in kept} == {(*rows[i], "own") for i in (0, 3, 5, 6)}
     clean = corpus_pipeline.drop_benchmark_passages(spark, docs, small_dir).collect()
-    assert len(clean) == 5 and all(r.text != passage for r in clean)
+    assert len(clean) == 5 and all(r.text != passage and r.Row_Key == "own" for r in clean)

@@ -37,10 +37,12 @@ def test_repeated_passages_match_brute_force(spark):
 
 def test_boilerplate_lines_go_by_host_share(spark):
     rows = [(i, "big", f"menu \nown {i}\n\nmenu") for i in range(20)] + [(20, "small", "menu\nx"), (21, None, "menu"), (22, "big", None), (23, "big", "")]
+    rows += [(30, "two", "menu\na"), (31, "two", "b\nmenu")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("lines", F.lit("mine"))
     found = {r.doc_id: r for r in boilerplate.drop_boilerplate(docs, dropped_col="gone").collect()}
     assert len(found) == len(rows) and found[0].text == "own 0\n" and found[0].gone == 2 and found[0].lines == "mine"
     assert (found[20].text, found[21].text, found[22].text, found[23].text) == ("menu\nx", "menu", None, "")
+    assert (found[30].text, found[31].text) == ("a", "b")
 
 
 def test_benchmark_passages_with_substitutions(spark):
@@ -54,6 +56,9 @@ def test_benchmark_passages_with_substitutions(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (3, None), (1, " ".join(item))], "item_id long, text string")
     found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert {(r.id, r.item) for r in found} == {(0, 1), (1, 1), (4, 1)} and len(found) == 3
+    short = spark.createDataFrame([(1, "W3 w4"), (2, "w29"), (3, "w4 w3"), (4, "w0 w1 w2 w3 x"), (5, "w5 w6 w7 w8 w9"), (6, "")], "item_id long, text string")
+    found_short = decontamination.benchmark_overlaps(spark.createDataFrame([(0, " ".join(item)), (1, "w3"), (2, None)], "doc_id long, text string"), short).collect()
+    assert {(r.id, r.item, r.doc_word, r.overlap_words) for r in found_short} == {(0, 1, 3, 2), (0, 2, 29, 1), (0, 5, 5, 5)}
     whole = next(r for r in found if r.id == 0)
     assert whole.equal_words == whole.overlap_words == 20 and whole.doc_word == 40 + whole.item_word
 

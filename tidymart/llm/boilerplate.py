@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tidymart.llm.texts import documents, stored
 
 MAX_SHARE = 0.1
-#: A line on fewer pages stays, so that small hosts keep their texts.
-MIN_PAGES = 3
+#: A line on a single page repeats nothing, whatever its share of a small host.
+MIN_PAGES = 2
 #: Parts that each host's pages are dealt to, so that a very large host is no single join key.
 PARTS = 64
 

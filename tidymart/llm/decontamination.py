@@ -7,6 +7,9 @@ a seed are laid over each other at that place and compared word by word.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidymart.llm.texts import documents, stored
@@ -14,6 +17,8 @@ from tidymart.session import join_path
 
 #: No single substitution every fifth word can break all seeds of either mask.
 MASKS = ("111101", "1101011")
+#: Items too short for the masks are found by all of their words at once.
+SHORT = min(map(len, MASKS))
 #: Words of the overlap that is compared, or of the whole item if it is shorter, and the share that must be equal.
 OVERLAP_WORDS = 20
 MIN_EQUAL = 0.8
@@ -24,16 +29,17 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, key: str) -> DataFrame:
+def _seeds(rows: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     """(key, at, seed) for each mask at each position of ``words``."""
     hashed = rows.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    placed = hashed.where(F.size("hashes") >= min(map(len, MASKS))).select(key, "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - min(map(len, MASKS)))).alias("at"))
+    shortest = min(map(len, masks))
+    placed = hashed.where(F.size("hashes") >= shortest).select(key, "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - shortest)).alias("at"))
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
         parts = [F.get("hashes", F.col("at") + i) for i, used in enumerate(mask) if used == "1"]
-        return F.when(parts[-1].isNotNull(), F.xxhash64(F.lit(number), *parts))
+        return F.when(parts[-1].isNotNull(), F.xxhash64(F.lit(mask), *parts))
 
-    return placed.select(key, "at", F.explode(F.array(*(seed(i, m) for i, m in enumerate(MASKS)))).alias("seed")).where("seed is not null")
+    return placed.select(key, "at", F.explode(F.array(*map(seed, masks))).alias("seed")).where("seed is not null")
 
 
 def _laid(hit: Column, doc_words: Column) -> Column:
@@ -62,14 +68,17 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """(row, id, overlaps): every row of ``docs`` as a struct, with its overlaps with benchmark items, or null.
 
     An overlap is ``OVERLAP_WORDS`` consecutive words (all of a shorter item) of which at least
-    ``MIN_EQUAL`` are equal in place. Items with fewer words than the shortest mask, and rows with
-    a null id or text, have none.
+    ``MIN_EQUAL`` are equal in place. Items with fewer words than the shortest mask must occur exactly.
+    Items without words, and rows with a null id or text, have none.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     items = benchmark.select(F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("words")).where("item is not null")
     items = stored(items.distinct(), "benchmark-words")
-    known = stored(_seeds(items, "item").withColumnRenamed("at", "item_at"), "benchmark-seeds")
-    found = _seeds(texts.select("id", _words(F.col("text")).alias("words")), "id").join(known, "seed")
+    size = F.size("words")
+    short = [r.n for r in items.where(size.between(1, SHORT - 1)).select(size.alias("n")).distinct().collect()]  # a few lengths at most
+    seeds = [_seeds(items.where(size >= SHORT), "item", MASKS), *(_seeds(items.where(size == n), "item", ["1" * n]) for n in short)]
+    known = stored(reduce(DataFrame.unionByName, seeds).withColumnRenamed("at", "item_at"), "benchmark-seeds")
+    found = _seeds(texts.select("id", _words(F.col("text")).alias("words")), "id", [*MASKS, *("1" * n for n in short)]).join(known, "seed")
     shifts = stored(found.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
     hits = shifts.join(items, "item").groupBy("id").agg(F.collect_list(F.struct("item", "shift", "words")).alias("hits"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(hits, "id", "left")
