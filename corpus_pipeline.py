@@ -28,25 +28,30 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
-def with_keys(docs: DataFrame, name: str) -> DataFrame:
-    """All rows with a stored ``row_key`` of their own, as ids can be missing or repeated. Keys are ordered by id, missing ones last."""
+def with_keys(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """All rows with a stored key of their own, as ids can be missing or repeated, and the name of its column, which
+    ``docs`` doesn't have. Keys are ordered by id, missing ones last."""
+    column = "row_key"
+    while column in map(str.lower, docs.columns):
+        column += "_"
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
-    return stored(docs.withColumn("row_key", key), name)
+    return stored(docs.withColumn(column, key), name), column
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
-    rows = with_keys(docs, "keyed-documents")
-    groups = simhash.near_duplicates(rows, id_col="row_key", shingle_words=3, max_bits=2)
-    others = groups.where("id.number <> component.number").select(F.col("id.number").alias("number"))
-    return rows.join(others, F.col("row_key.number") == others.number, "left_anti").select(docs.columns)
+    rows, key = with_keys(docs, "keyed-documents")
+    groups = simhash.near_duplicates(rows, id_col=key, shingle_words=3, max_bits=2)
+    others = groups.where("id.number <> component.number").select(F.col("id.number").alias("other_number"))
+    return rows.join(others, F.col(key)["number"] == others.other_number, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     benchmark = spark.read.parquet(join_path(data_dir, "benchmark.parquet"))
-    rows = decontamination.with_overlaps(with_keys(docs, "keyed-documents"), benchmark, id_col="row_key")
-    return rows.where("overlaps is null").select("row.*").select(docs.columns)
+    rows, key = with_keys(docs, "keyed-documents")
+    found = decontamination.with_overlaps(rows, benchmark, id_col=key)
+    return found.where("overlaps is null").select("row.*").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
