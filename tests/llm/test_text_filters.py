@@ -115,6 +115,15 @@ def test_secret_spans_and_ledger(spark):
     assert secret_scan.scan_unseen(files, blobs, keys, ledger, rules=changed).count() == 4
 
 
+def test_many_files_without_a_path_are_scanned_once_each(spark):
+    # Made-up credentials for the test.
+    rows = spark.range(20_000).select(F.lit(None).cast("string").alias("path"), F.concat(F.lit("token=secret"), F.col("id") % 10_000).alias("text"))
+    blobs = secret_scan.with_blobs(rows, ["path"])
+    ledger = secret_scan.scan_unseen(rows, blobs, ["path"])
+    assert ledger.count() == 10_000 * len(secret_scan.RULES)
+    assert ledger.where("kind = 'assign' and size(spans) = 1").count() == 10_000
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
 

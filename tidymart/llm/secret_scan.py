@@ -62,7 +62,8 @@ def with_blobs(files: DataFrame, keys: list[str], text_col: str = "text") -> Dat
 def scan_unseen(files: DataFrame, blobs: DataFrame, keys: list[str], ledger: DataFrame | None = None, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """New ledger rows: every content and rule version that ``ledger`` lacks, with an empty list if nothing was found.
 
-    One file version stands for all with the same content, so a text is moved and scanned once.
+    One file version stands for all with the same content, so a text is moved and scanned once. Keys may be null
+    or repeated; a file is told from others with its keys by its content.
     """
     current = F.array(*(F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules))
     chosen = blobs.groupBy("blob").agg(F.min(F.struct(*keys)).alias("file"))
@@ -70,9 +71,10 @@ def scan_unseen(files: DataFrame, blobs: DataFrame, keys: list[str], ledger: Dat
     if ledger is not None:
         due = due.join(ledger.select("blob", "kind", "version"), ["blob", "kind", "version"], "left_anti")
     due = due.groupBy("blob", "file").agg(F.collect_set("kind").alias("kinds"))
-    texts = files.select(F.struct(*keys).alias("of"), F.coalesce(F.col(text_col), F.lit("")).alias("content"))
-    same = [F.col("of")[k].eqNullSafe(F.col("file")[k]) for k in keys]
-    unseen = texts.join(due, same).where(F.sha2("content", 256) == F.col("blob"))
+    content = F.coalesce(F.col(text_col), F.lit(""))
+    texts = files.select(F.struct(*keys).alias("of"), content.alias("content"), F.sha2(content, 256).alias("digest"))
+    same = [F.col("digest") == F.col("blob"), *(F.col("of")[k].eqNullSafe(F.col("file")[k]) for k in keys)]
+    unseen = texts.join(due, same)
     found = F.array(*(
         F.when(F.array_contains("kinds", r.kind), F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), _spans(F.col("content"), r).alias("spans")))
         for r in rules
