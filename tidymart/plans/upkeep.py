@@ -20,7 +20,7 @@ from tidymart.plans.normalization import (
 from tidymart.plans.sessions import timed_events
 from tidymart.session import new_location, stored
 from tidymart.sources.sinks import read_tables
-from tidymart.sources.tables import load_postal_lookup, load_table, load_tables, table_path
+from tidymart.sources.tables import load_postal_lookup, load_tables, table_path
 from tidymart.sources.versions import publish, published
 
 CUTOFF = "2024-01-01 00:00:00"
