@@ -115,6 +115,47 @@ def test_secret_spans_and_ledger(spark):
     assert secret_scan.scan_unseen(files, blobs, keys, ledger, rules=changed).count() == 4
 
 
+def test_keys_and_tokens_of_issuers(spark, tmp_path):
+    # Made-up credentials for the test.
+    body = "MIIEow/+=\n" * 50
+    secrets = {
+        "private_key": ["-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n" + body + "-----END RSA PRIVATE KEY-----", "-----BEGIN PRIVATE KEY-----\\n" + "QUJD" * 9],
+        "github": ["ghp_" + "aB3" * 12, "github_pat_" + "Zz_9" * 8],
+        "gitlab": ["glpat-" + "x-Y_" * 5],
+        "slack": ["xoxb-12345-abcdeF"],
+        "google": ["AIza" + "Q_-12" * 7],
+        "stripe": ["sk_live_" + "Ab12" * 5],
+        "jwt": ["eyJ" + "hbGci" * 3 + ".eyJ" + "zdWIi" * 3 + ".c2ln"],
+        "url_password": ["postgres://reader:letmein@"],
+    }
+    rows = [(kind, i, f"é🙂 ({text})\n\n{text}!") for kind, texts in secrets.items() for i, text in enumerate(texts)]
+    rows += [("none", 0, "-----BEGIN PUBLIC KEY----- ghp_short xoxb- http://host:80/a@b sk_live_ eyJ.eyJ.x"), ("none", 1, None)]
+    files, ledger = spark.createDataFrame(rows, "path string, n int, text string"), str(tmp_path / "ledger")
+    found = {(r.path, r.n): r.spans for r in secret_scan.scan_files(files, ["path", "n"], ledger).collect()}
+    for kind, n, text in rows:
+        secret = secrets[kind][n] if kind in secrets else None
+        expected = [(m.start(), m.end()) for m in re.finditer(re.escape(secret), text)] if secret else []
+        assert [(s.start, s.end) for s in found[kind, n] if s.kind not in ("assign", "access", "hex")] == expected, kind
+
+
+def test_a_kept_ledger_scans_only_what_is_new(spark, tmp_path):
+    # Made-up credentials for the test.
+    ledger = str(tmp_path / "ledger")
+    files = spark.createDataFrame([("a", "token=abcdef"), ("b", "token=abcdef"), ("c", None), (None, "secret: 123456"), ("a", "token=abcdef")], "path string, text string")
+    first = sorted(map(str, secret_scan.scan_files(files, ["path"], ledger).collect()))
+    rows = secret_scan.read_ledger(spark, ledger).count()
+    assert rows == 3 * len(secret_scan.RULES) and len(first) == 5
+    assert sorted(map(str, secret_scan.scan_files(files, ["path"], ledger).collect())) == first
+    assert secret_scan.read_ledger(spark, ledger).count() == rows
+    later = files.union(spark.createDataFrame([("d", "password=qwertz"), ("e", "token=abcdef")], files.schema))
+    found = {r.path: len(r.spans) for r in secret_scan.scan_files(later, ["path"], ledger).collect()}
+    assert found == {"a": 1, "b": 1, "c": 0, None: 1, "d": 1, "e": 1}
+    assert secret_scan.read_ledger(spark, ledger).count() == rows + len(secret_scan.RULES)
+    changed = (secret_scan.Rule("assign", secret_scan.BASE_RULES[0].pattern, min_value=7, version=2),)
+    assert sum(len(r.spans) for r in secret_scan.scan_files(files, ["path"], ledger, rules=changed).collect()) == 0
+    assert secret_scan.scan_files(files.limit(0), ["path"], ledger).count() == 0
+
+
 def test_many_files_without_a_path_are_scanned_once_each(spark):
     # Made-up credentials for the test.
     rows = spark.range(20_000).select(F.lit(None).cast("string").alias("path"), F.concat(F.lit("token=secret"), F.col("id") % 10_000).alias("text"))

@@ -2,16 +2,18 @@
 
 A ledger holds one row per content digest, rule and rule version that was scanned, with the spans found. A
 scan reads only contents that lack a row for a current rule, adds theirs, and joins the findings
-back to all paths and versions that have the content.
+back to all paths and versions that have the content. Kept in a folder, the ledger lasts between runs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidymart.llm.texts import documents, stored
+from tidymart.session import new_location
 
 
 @dataclass(frozen=True)
@@ -25,12 +27,27 @@ class Rule:
     version: int = 1
 
 
-RULES = (
+#: Assigned values, access key ids and long hexadecimal strings.
+BASE_RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", min_value=6),
     Rule("access", r"(AKIA[A-Z0-9]{16,})"),
     Rule("hex", r"([0-9a-f]{24,})"),
 )
 
+#: Private keys with their headers, up to the end mark if there is one, and tokens in the published formats of their issuers.
+ISSUER_RULES = (
+    Rule("private_key", r"(-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----\s*+(?:[A-Za-z-]++: [^\n]*+\s++){0,9}[A-Za-z0-9+/=\s\\]*+(?:-----END (?:[A-Z]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----)?)"),
+    Rule("github", r"(gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
+    Rule("gitlab", r"(glpat-[A-Za-z0-9_-]{20,})"),
+    Rule("slack", r"(xox[abeoprs]-[A-Za-z0-9-]{10,})"),
+    Rule("google", r"(AIza[A-Za-z0-9_-]{35})"),
+    Rule("stripe", r"([rs]k_(?:live|test)_[A-Za-z0-9]{16,})"),
+    Rule("jwt", r"(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)"),
+    Rule("url_password", r"[a-z][a-z0-9+.-]{1,15}://[^\s:/@]{1,256}:([^\s:/@]{1,256})@"),
+)
+
+RULES = BASE_RULES + ISSUER_RULES
+
 LEDGER_SCHEMA = "blob string, kind string, version int, spans array<struct<start: int, end: int>>"
 
 
@@ -87,18 +104,41 @@ def findings(blobs: DataFrame, ledger: DataFrame, keys: list[str], rules: tuple[
     """(keys, spans): each file version with its secrets (start, end, kind) by start, then order of the rules."""
     order = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (f"{r.kind}:{r.version}", i)))
     spans = ledger.where(F.size("spans") > 0).select("blob", "kind", order[F.concat_ws(":", "kind", "version")].alias("rank"), F.explode("spans").alias("s")).where("rank is not null")
-    by_blob = spans.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("s.start", "rank", "s.end", "kind"))).alias("found"))
+    by_blob = spans.groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("s.start", "rank", "s.end", "kind"))).alias("found"))
     joined = blobs.join(by_blob, "blob", "left")
     return joined.select(*keys, F.coalesce(F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))), F.array().cast("array<struct<start: int, end: int, kind: string>>")).alias("spans"))
 
 
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The ledger kept in ``folder``; none before the first scan."""
+    try:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def scan_files(files: DataFrame, keys: list[str], ledger_dir: str, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``findings`` for every row of ``files``, after adding to the ledger in ``ledger_dir`` what it lacks.
+
+    Files that an earlier run scanned by the same rules are only looked up. A failed run adds nothing;
+    two at once may add the same rows, which changes no finding. A null text is an empty one. Repeated rows
+    each get their findings, rows with null keys too.
+    """
+    spark = files.sparkSession
+    blobs = stored(with_blobs(files, keys, text_col), "blobs")
+    scan_unseen(files, blobs, keys, read_ledger(spark, ledger_dir), text_col, rules).write.mode("append").parquet(ledger_dir)
+    return findings(blobs, read_ledger(spark, ledger_dir), keys, rules)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets per document, scanned with an empty ledger."""
-    files = documents(spark, data_dir).select("doc_id", "text")
-    blobs = stored(with_blobs(files, ["doc_id"]), "blobs")
-    ledger = stored(scan_unseen(files, blobs, ["doc_id"]), "secret-ledger")
-    found = findings(blobs, ledger, ["doc_id"])
-    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    kinds = F.transform("spans", lambda s: s["kind"])
-    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in RULES)
-    return found.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+    """Secrets per document, scanned with a new ledger: counts and a digest of the base rules' spans, and all spans."""
+    found = scan_files(documents(spark, data_dir).select("doc_id", "text"), ["doc_id"], new_location(spark, "secret-ledger"))
+    base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in BASE_RULES]))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = (F.size(F.filter("spans", lambda s, kind=r.kind: s["kind"] == kind)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES)
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
