@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tidymart.llm.texts import words
 
-SAMPLES = 32
+SAMPLES = 48
 
 
 def _sample(number: int) -> Column:
