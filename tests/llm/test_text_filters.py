@@ -33,6 +33,19 @@ def test_repeated_passages_match_brute_force(spark):
     found = repeated_passages.remove_repeated_passages(docs, window_words=6).collect()
     assert {r.id: (r.n_words, r.n_removed, r.kept) for r in found} == expected
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
+    covered = {i: n for i, (_, n, _) in expected.items() if n}
+    colliding = repeated_passages.repeated_spans(docs, window_words=6, word_hash=lambda w: F.length(w).cast("long") % 2)
+    spans = {}
+    for r in colliding.collect():
+        spans.setdefault(r.id, set()).update(range(r.start, r.start + r.length))
+    assert {i: len(s) for i, s in spans.items()} == covered
+
+
+def test_a_passage_in_every_document_stays_in_the_first(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit("own"), "id", F.lit(f" {passage} end"), "id").alias("text"))
+    found = repeated_passages.remove_repeated_passages(docs)
+    assert found.groupBy("n_words", "n_removed").count().orderBy("n_removed").collect() == [(62, 0, 1), (62, 60, 4999)]
 
 
 def test_boilerplate_lines_go_by_host_share(spark):
