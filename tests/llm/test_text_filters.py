@@ -1,5 +1,6 @@
 """Passage, line, benchmark, licence, secret and toxicity operators on small made-up texts."""
 
+import hashlib
 import os
 import random
 import re
@@ -128,6 +129,17 @@ def test_secret_spans_and_ledger(spark):
     assert secret_scan.scan_unseen(files, blobs, keys, ledger, rules=changed).count() == 4
 
 
+def test_base_digest_leaves_out_issuers_spans(spark, tmp_path):
+    # Made-up credentials for the test.
+    rows = [(1, "token=abcdef ghp_" + "a1B2" * 9), (2, None), (3, "0af9" * 6)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in secret_scan.document_secrets(spark, str(tmp_path)).collect()}
+    base = {1: "assign:0:12", 2: "", 3: "hex:0:24"}
+    assert {i: r.base_sha256 for i, r in found.items()} == {i: hashlib.sha256(b.encode()).hexdigest() for i, b in base.items()}
+    assert {i: r.spans for i, r in found.items()} == {**base, 1: "assign:0:12,github:13:53"}
+    assert {i: (r.n_assign, r.n_access, r.n_hex) for i, r in found.items()} == {1: (1, 0, 0), 2: (0, 0, 0), 3: (0, 0, 1)}
+
+
 def test_keys_and_tokens_of_issuers(spark, tmp_path):
     # Made-up credentials for the test.
     body = "MIIEow/+=\n" * 50

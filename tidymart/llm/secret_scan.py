@@ -140,5 +140,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = (F.size(F.filter("spans", lambda s, kind=r.kind: s["kind"] == kind)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES)
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
