@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidymart.llm.texts import words
 
 SAMPLES = 48
+#: Hexadecimal digits kept of each sample: different ones look equal once in 4,096 times.
+DIGITS = 3
 
 
 def _sample(number: int) -> Column:
@@ -33,7 +35,7 @@ def _sample(number: int) -> Column:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """(id, fingerprint): four hexadecimal digits per sample. Texts without words, and null ones, have an
+    """(id, fingerprint): ``DIGITS`` hexadecimal digits per sample. Texts without words, and null ones, have an
     empty fingerprint. The id can be a struct; repeated ids give one row of all their words."""
     bags = docs.select(F.col(id_col).alias("id"), F.sort_array(F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w))).alias("sorted"))
     last = F.filter(F.sequence(F.lit(0), F.size("sorted") - 1), lambda i: ~F.get("sorted", i).eqNullSafe(F.get("sorted", i + 1)))
@@ -42,12 +44,12 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     before = F.when(F.col("n") > 0, F.get("ends", F.col("n") - 1)).otherwise(-1)
     weighted = terms.select("id", F.get("sorted", "end").alias("word"), F.log((F.col("end") - before).cast("double")).alias("log_weight"))
     least = (F.min(_sample(i)).alias(f"s{i}") for i in range(samples))
-    digits = (F.when(F.col(f"s{i}").isNotNull(), F.lpad(F.hex(F.xxhash64(f"s{i}").bitwiseAND(0xFFFF)), 4, "0")) for i in range(samples))
+    digits = (F.when(F.col(f"s{i}").isNotNull(), F.lpad(F.hex(F.xxhash64(f"s{i}").bitwiseAND(16**DIGITS - 1)), DIGITS, "0")) for i in range(samples))
     return weighted.groupBy("id").agg(*least).select("id", F.lower(F.concat_ws("", *digits)).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """Share of samples in which two fingerprints agree, an estimate of the generalised Jaccard similarity; two empty
     ones are alike, and an empty one is unlike any other."""
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.lit(samples - 1)), lambda i: F.substr(a, i * 4 + 1, F.lit(4)) == F.substr(b, i * 4 + 1, F.lit(4))))
+    equal = F.size(F.filter(F.sequence(F.lit(0), F.lit(samples - 1)), lambda i: F.substr(a, i * DIGITS + 1, F.lit(DIGITS)) == F.substr(b, i * DIGITS + 1, F.lit(DIGITS))))
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(equal / samples)
