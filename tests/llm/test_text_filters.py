@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -206,6 +207,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train(docs.where("toxic = 0")).score("anything") == 0.5
 
 
+def test_toxicity_uses_every_ngram_that_several_texts_have(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(1500)]
+    rows = [(i, " ".join(rng.sample(vocabulary, 20)), int(i < 101)) for i in range(302)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = Counter(code for _, text, _ in rows for code in set(toxicity.ngram_codes(text).tolist()))
+    frequent = {code for code, n in texts.items() if n >= 3}
+    assert len(frequent) > 5000 and set(model.ratio.nonzero()[0].tolist()) == frequent
+
+
 def test_toxicity_of_long_texts_is_that_of_their_parts(spark, test_data_root):
     data = os.path.join(test_data_root, "sf0.1")
     docs = documents(spark, data)

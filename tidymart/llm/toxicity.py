@@ -21,10 +21,12 @@ from tidymart.session import join_path
 
 NGRAM = 5
 HASH_BITS = 20
-#: N-grams kept: those that tell the classes apart best.
-FEATURES = 4096
+#: N-grams in fewer labelled texts say nothing about others.
+MIN_TEXTS = 3
 #: The regression sees at most this many labelled texts of each class, picked by a hash of their id.
-SAMPLE_PER_CLASS = 10_000
+SAMPLE_PER_CLASS = 1_500
+#: Weight of the squared regression weights against the loss of one text.
+PENALTY = 0.03
 THRESHOLD = 0.7
 
 
@@ -42,25 +44,25 @@ def ngram_codes(text: str | None) -> np.ndarray:
     return codes >> np.uint32(32 - HASH_BITS)
 
 
+def ngram_values(text: str | None, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's n-grams that have a ratio, and their values: a vector of length 1, or nothing."""
+    codes = ngram_codes(text)
+    codes, counts = np.unique(codes[ratio[codes] != 0], return_counts=True)
+    values = counts * ratio[codes]
+    return codes, values / (np.linalg.norm(values) or 1.0)
+
+
 @dataclass
 class ToxicityModel:
-    """``feature`` maps a hashed n-gram to its number, or -1; ``ratio`` and ``weights`` are by that number."""
+    """``ratio`` and ``weights`` are by hashed n-gram; the ratio is 0 where too few texts had it."""
 
-    feature: np.ndarray
     ratio: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def features(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a text's known n-grams and their values, a vector of length 1 unless there are none."""
-        found = self.feature[ngram_codes(text)]
-        numbers, counts = np.unique(found[found >= 0], return_counts=True)
-        values = counts * self.ratio[numbers]
-        return numbers, values / (np.linalg.norm(values) or 1.0)
-
     def score(self, text: str | None) -> float:
-        numbers, values = self.features(text)
-        return float(1 / (1 + np.exp(-(values @ self.weights[numbers] + self.bias))))
+        codes, values = ngram_values(text, self.ratio)
+        return float(1 / (1 + np.exp(-(values @ self.weights[codes] + self.bias))))
 
 
 def _class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +88,7 @@ def _class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([clean[~there].sum(), toxic[~there].sum()]), counts
 
 
-def _fit(rows: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray, n_features: int, penalty: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
+def _fit(rows: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray, n_features: int, penalty: float = PENALTY, steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression with classes of equal weight, by accelerated gradient steps."""
     lengths = np.array([len(r) for r in rows])
     row, column = np.repeat(np.arange(len(rows)), lengths), np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
@@ -115,30 +117,23 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     totals, counts = _class_counts(rows)
     having = counts + 1.0
     ratio = np.log(having[1] / (totals[1] + 2)) - np.log(having[0] / (totals[0] + 2))
-    both = counts.sum(axis=0)
-    spread = np.sqrt(1 / having[0] + 1 / having[1])
-    best = np.argsort(-np.abs(ratio) / spread, kind="stable")[:FEATURES]
-    best = best[both[best] > 2]
-    feature = np.full(1 << HASH_BITS, -1, np.int32)
-    feature[best] = np.arange(len(best))
-    model = ToxicityModel(feature, ratio[best], np.zeros(len(best)), 0.0)
-    if not totals.all():
-        return model
+    ratio[counts.sum(axis=0) < MIN_TEXTS] = 0
+    if not totals.all() or not ratio.any():
+        return ToxicityModel(ratio, np.zeros(len(ratio)), 0.0)
 
     def sampled(toxic: int) -> DataFrame:
-        return rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").select("id", "toxic").limit(SAMPLE_PER_CLASS)
+        return rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").select("id").limit(SAMPLE_PER_CLASS)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.features(t.as_py()) for t in batch.column(0)]
-            numbers, values = pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.list_(pa.float64()))
-            yield pa.record_batch([numbers, values, batch.column(1)], names=["features", "amounts", "toxic"])
-
-    picked = sampled(0).union(sampled(1)).select("id")
-    sample = rows.join(F.broadcast(picked), "id", "left_semi").select("text", "toxic").mapInArrow(featured, "features array<int>, amounts array<double>, toxic int").toArrow()
-    numbers, values = ([np.asarray(x.values) for x in sample[name]] for name in ("features", "amounts"))
-    model.weights, model.bias = _fit(numbers, values, sample["toxic"].to_numpy(), len(best))
-    return model
+            codes, values = zip(*(ngram_values(t.as_py(), ratio) for t in batch.column(0))) if len(batch) else ((), ())
+            lists = pa.array(codes, pa.list_(pa.int32())), pa.array([v.astype(np.float32) for v in values], pa.list_(pa.float32()))
+            yield pa.record_batch([*lists, batch.column(1)], names=["codes", "amounts", "toxic"])
+
+    picked = rows.join(F.broadcast(sampled(0).union(sampled(1))), "id", "left_semi").select("text", "toxic")
+    sample = picked.mapInArrow(featured, "codes array<int>, amounts array<float>, toxic int").toArrow()
+    codes, values = ([np.asarray(x.values) for x in sample[name]] for name in ("codes", "amounts"))
+    return ToxicityModel(ratio, *_fit(codes, values, sample["toxic"].to_numpy(), len(ratio)))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
