@@ -221,6 +221,7 @@ def test_toxicity_of_long_texts_is_that_of_their_parts(spark, test_data_root):
     data = os.path.join(test_data_root, "sf0.1")
     docs = documents(spark, data)
     model = toxicity.train(toxicity.labelled_documents(spark, data, docs))
+    assert 400 < toxicity.labelled_documents(spark, data, docs, max_labels=500).count() < 600
     labels = spark.read.parquet(os.path.join(data, "labels.parquet"))
     rows = docs.where(toxicity.held_out()).join(labels, "doc_id").orderBy("doc_id").select("lang", "text", "toxic").collect()
     for lang in ("de", "en", "es", "fr"):

@@ -25,6 +25,8 @@ HASH_BITS = 20
 MIN_TEXTS = 3
 #: The regression sees at most this many labelled texts of each class, picked by a hash of their id.
 SAMPLE_PER_CLASS = 1_500
+#: About this many labels are learned from at most, picked by a hash of their id: some 10 MB.
+MAX_LABELS = 500_000
 #: Weight of the squared regression weights against the loss of one text.
 PENALTY = 0.03
 THRESHOLD = 0.7
@@ -91,20 +93,23 @@ def _class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _fit(rows: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray, n_features: int, penalty: float = PENALTY, steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression with classes of equal weight, by accelerated gradient steps."""
     lengths = np.array([len(r) for r in rows])
-    row, column = np.repeat(np.arange(len(rows)), lengths), np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
+    row = np.repeat(np.arange(len(rows)), lengths)
+    used, column = np.unique(np.concatenate([*rows, np.zeros(0, np.int32)]), return_inverse=True)
     value = np.concatenate([*values, np.zeros(0)])
     share = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
     rate = 4 / (1 + (share * np.bincount(row, value**2, len(rows))).sum())
-    w, b = np.zeros(n_features), 0.0
+    w, b = np.zeros(len(used)), 0.0
     ahead_w, ahead_b = w, b
     for step in range(steps):
         error = share * (1 / (1 + np.exp(-(np.bincount(row, value * ahead_w[column], len(rows)) + ahead_b))) - toxic)
-        new_w = ahead_w - rate * (np.bincount(column, value * error[row], n_features) + penalty / len(rows) * ahead_w)
+        new_w = ahead_w - rate * (np.bincount(column, value * error[row], len(used)) + penalty / len(rows) * ahead_w)
         new_b = ahead_b - rate * error.sum()
         push = step / (step + 3)
         ahead_w, ahead_b = new_w + push * (new_w - w), new_b + push * (new_b - b)
         w, b = new_w, new_b
-    return w, b
+    weights = np.zeros(n_features)
+    weights[used] = w
+    return weights, b
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -153,10 +158,15 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
-    """(doc_id, text, toxic) of the documents that may be learned from."""
-    labels = spark.read.parquet(join_path(data_dir, "labels.parquet")).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
+def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """(doc_id, text, toxic) of the documents that may be learned from.
+
+    The labels go to every executor, so no text is shuffled. Of more than ``max_labels``, about that many are used.
+    """
+    labels = spark.read.parquet(join_path(data_dir, "labels.parquet")).select("doc_id", "toxic").where(F.col("toxic").isin(0, 1) & ~held_out())
+    buckets = 1 << 30
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(buckets)) < int(buckets * min(1, max_labels / max(1, labels.count())))
+    return docs.select("doc_id", "text").join(F.broadcast(labels.where(picked)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
