@@ -41,6 +41,20 @@ def test_half_written_versions_stay_unseen(spark):
     assert published(spark, folder, 1)["b"].count() == 1
 
 
+def test_added_rows_leave_written_ones_alone(spark):
+    folder, rows = new_folder(), spark.range(3)
+    publish(spark, folder, {"a": rows, "b": rows})
+    files = set(published(spark, folder)["a"].inputFiles())
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark, folder, {}, {"a": rows, "b": failing(rows)})
+    assert set(published(spark, folder)["a"].inputFiles()) == files
+    publish(spark, folder, {"b": rows}, {"a": spark.range(3, 5), "new": rows})
+    assert {n: sorted(r.id for r in df.collect()) for n, df in published(spark, folder).items()} == {"a": [0, 1, 2, 3, 4], "b": [0, 1, 2], "new": [0, 1, 2]}
+    assert files < set(published(spark, folder)["a"].inputFiles())
+    publish(spark, folder, {"a": spark.range(1)})
+    assert published(spark, folder)["a"].count() == 1 and published(spark, folder, 2)["a"].count() == 5
+
+
 def test_half_written_folders_are_refused(spark):
     folder = new_folder()
     with pytest.raises(Exception, match="made to fail"):

@@ -101,6 +101,7 @@ def test_refuses_collapsed_order_items(spark, small_dir):
 def test_incremental_load_keeps_ids_and_is_repeatable(spark, small_dir):
     from tidymart.functions.times import parse_utc_text
     from tidymart.sources.tables import load_postal_lookup, load_table, table_path
+    from tidymart.sources.versions import published
     from tidymart.streaming import incremental
 
     model = os.path.join(tempfile.mkdtemp(prefix="incr-"), "model")
@@ -119,7 +120,8 @@ def test_incremental_load_keeps_ids_and_is_repeatable(spark, small_dir):
     incremental.load_event_batch(spark, model, events.where(~early), lookup)
     again = {tuple(r) for r in incremental.dimension_members(spark, model).collect()}
     assert again == after
-    assert spark.read.parquet(os.path.join(model, "web_events")).count() == events.count()
+    assert published(spark, model)["web_events"].count() == events.count()
+    assert published(spark, model, 1)["web_events"].count() == events.where(early).count()
 
 
 def test_command_line_clean(spark, small_dir, capsys):

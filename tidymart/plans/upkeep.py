@@ -68,12 +68,11 @@ def load_order_batch(spark: SparkSession, folder: str, users: DataFrame, orders:
     sums = {"id": F.min("id"), "quantity": F.sum("quantity")}
     tables = {
         "traffic_sources": sources,
-        "shop_users": now["shop_users"].unionByName(encode_users(clean_users(users, lookup), {"traffic_sources": sources})),
         "shop_orders": upserts.replace_rows(now["shop_orders"], drop_columns(clean_orders(orders), ["num_of_item"]), ["id"]),
         "order_items": upserts.merge_rows(now["order_items"], collapse_order_items(lines), ORDER_LINE_KEYS, sums),
-        COUNTED_LINES: now[COUNTED_LINES].unionByName(lines.select("id")),
     }
-    publish(spark, folder, tables)
+    added = {"shop_users": encode_users(clean_users(users, lookup), {"traffic_sources": sources}), COUNTED_LINES: lines.select("id")}
+    publish(spark, folder, tables, added)
 
 
 def incremental_order_load_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, out_dir: str | None = None) -> DataFrame:

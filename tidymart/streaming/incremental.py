@@ -17,54 +17,42 @@ from tidymart.functions.times import parse_utc_text
 from tidymart.operators import dimensions as dims
 from tidymart.plans.cleaning import clean_web_events
 from tidymart.plans.normalization import encode_web_events, traffic_source_dimension
-from tidymart.session import join_path, new_location
-from tidymart.sources.sinks import write_table
+from tidymart.session import new_location, stored
 from tidymart.sources.tables import load_postal_lookup, load_table, table_path
+from tidymart.sources.versions import publish, published
 
 EVENT_DIMENSIONS = {"browsers": "browser", "traffic_sources": "traffic_source", "event_types": "event_type"}
 
 
 def load_event_batch(spark: SparkSession, model_dir: str, batch: DataFrame, lookup: DataFrame) -> None:
-    """Extend the event dimensions in ``model_dir`` and append the encoded ``batch``.
+    """Extend the published event dimensions and append the encoded ``batch`` of raw web events, in one new version.
 
-    ``batch`` holds raw web-event rows. Each append reads the files listed when its plan was
-    made, so it never sees its own output.
+    Stored events aren't written again, and readers find the new events only together with their dimension members.
     """
-    extended = {}
-    for dim_name, col in EVENT_DIMENSIONS.items():
-        path = join_path(model_dir, dim_name)
-        current = spark.read.parquet(path)
-        added = dims.extend_dimension(current, batch, col=col).join(current.select("id"), "id", "left_anti")
-        added.write.mode("append").parquet(path)
-        extended[dim_name] = spark.read.parquet(path)
-    events_path = join_path(model_dir, "web_events")
+    now = published(spark, model_dir)
+    extended = {n: stored(dims.extend_dimension(now[n], batch, col=col), f"extended-{n}") for n, col in EVENT_DIMENSIONS.items()}
     cleaned = clean_web_events(batch, lookup)
     # Copies of an event share its time, so only events from the batch's earliest time on can
     # already hold one of its ids; the filter reaches the scan of the stored events.
     since = cleaned.agg(F.min("created_at")).scalar()
-    existing_ids = spark.read.parquet(events_path).where(F.col("created_at") >= since).select("id").distinct()
-    encoded = encode_web_events(cleaned, extended).join(existing_ids, "id", "left_anti")
-    encoded.write.mode("append").parquet(events_path)
+    existing_ids = now["web_events"].where(F.col("created_at") >= since).select("id").distinct()
+    publish(spark, model_dir, extended, {"web_events": encode_web_events(cleaned, extended).join(existing_ids, "id", "left_anti")})
 
 
 def build_event_model(spark: SparkSession, users: DataFrame, events: DataFrame, lookup: DataFrame, model_dir: str) -> None:
-    """Write the event part of a final model: the three event dimensions and encoded events."""
+    """Publish the event part of a final model: the three event dimensions and encoded events."""
     d = {
         "traffic_sources": traffic_source_dimension(users, events),
         "browsers": dims.build_dimension(events, "browser"),
         "event_types": dims.build_dimension(events, "event_type"),
     }
-    for name, df in d.items():
-        write_table(df, join_path(model_dir, name))
-    write_table(encode_web_events(clean_web_events(events, lookup), d), join_path(model_dir, "web_events"))
+    publish(spark, model_dir, {**d, "web_events": encode_web_events(clean_web_events(events, lookup), d)})
 
 
 def dimension_members(spark: SparkSession, model_dir: str) -> DataFrame:
-    """(dimension, id, name) of the three event dimensions stored in ``model_dir``."""
-    frames = [
-        spark.read.parquet(join_path(model_dir, n)).select(F.lit(n).alias("dimension"), "id", "name")
-        for n in EVENT_DIMENSIONS
-    ]
+    """(dimension, id, name) of the three event dimensions published in ``model_dir``."""
+    now = published(spark, model_dir)
+    frames = [now[n].select(F.lit(n).alias("dimension"), "id", "name") for n in EVENT_DIMENSIONS]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
