@@ -44,9 +44,10 @@ def dimension_members(values: DataFrame, col: str, name: str = "name") -> DataFr
     """Distinct members (``__key``, ``name``) of a text column; nulls are skipped.
 
     The distinct spellings come first, from a hash aggregation that combines rows map-side;
-    only that small set is grouped by member key to pick the smallest spelling.
+    only that small set is grouped by member key to pick the smallest spelling. Spark would merge
+    a plain distinct into the second step, and sort all rows there; the count keeps them apart.
     """
-    spellings = values.where(F.col(col).isNotNull()).select(F.col(col).alias("__v")).distinct()
+    spellings = values.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("__v")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 0")
     return spellings.groupBy(member_key("__v").alias("__key")).agg(F.min("__v").alias(name))
 
 
@@ -60,16 +61,25 @@ def build_dimension(values: DataFrame, col: str, id_col: str = "id", name: str =
     return stored(dense_ids(members, "__key", id_col).select(id_col, name), f"{col}-dimension")
 
 
+def staged_members(values: DataFrame) -> DataFrame:
+    """Distinct members (dimension, order, name) of (dimension, stage, value) rows; nulls are skipped.
+
+    Each spelling's earliest stage comes first, from a hash aggregation, so that only the few spellings
+    are sorted into members.
+    """
+    spellings = values.where("value is not null").groupBy("dimension", "value").agg(F.min("stage").alias("stage"))
+    first = F.min(F.struct("stage", F.col("value").alias("name"))).alias("first")
+    members = spellings.groupBy("dimension", member_key("value").alias("key")).agg(first)
+    return members.select("dimension", F.struct("first.stage", "key").alias("order"), "first.name")
+
+
 def build_dimensions(values: DataFrame) -> DataFrame:
     """Build many dimensions at once: (dimension, id, name), stored, from (dimension, stage, value) rows.
 
     Members are numbered by the earliest ``stage`` in which they occur, then by key, and are named by their smallest
     spelling in that stage. Nulls are skipped.
     """
-    first = F.min(F.struct("stage", F.col("value").alias("name"))).alias("first")
-    members = values.where("value is not null").groupBy("dimension", member_key("value").alias("key")).agg(first)
-    ordered = members.select("dimension", F.struct("first.stage", "key").alias("order"), "first.name")
-    return stored(number_within_groups(ordered, ["dimension"], "order", "id").select("dimension", "id", "name"), "dimensions")
+    return stored(number_within_groups(staged_members(values), ["dimension"], "order", "id").select("dimension", "id", "name"), "dimensions")
 
 
 def extend_dimension(
