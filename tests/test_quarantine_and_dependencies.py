@@ -11,6 +11,7 @@ import pytest
 
 from tests.conftest import assert_same_rows
 from tidymart.operators.audits import Relationship, check_foreign_keys, profile_columns
+from tidymart.operators import dependencies
 from tidymart.operators.dependencies import find_foreign_keys, redundant_columns
 from tidymart.operators.quarantine import mark_orphans, parents_first
 from tidymart.operators.similar_texts import similar_texts
@@ -72,6 +73,15 @@ def test_redundant_columns_equal_brute_force(spark, max_share):
     assert redundant_columns(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_only_pairs_close_to_a_dependency_are_counted_by_value(spark, monkeypatch):
+    counted, count = [], dependencies._exceptions
+    monkeypatch.setattr(dependencies, "_exceptions", lambda rows, a, close: counted.append((a, close)) or count(rows, a, close))
+    rng = random.Random(8)
+    rows = [(i, town := rng.randrange(40), town % 9, rng.randrange(10**6), rng.randrange(200)) for i in range(2000)]
+    found = redundant_columns(spark.createDataFrame(rows, "id long, town long, region long, price long, hour long")).collect()
+    assert counted == [("town", ["region"])] and [(r.determinant, r.dependent, r.surplus_rows, r.exception_rows) for r in found] == [("town", "region", 1960, 0)]
+
+
 def test_foreign_keys_are_found_by_the_values_in_use(spark):
     shops = spark.createDataFrame([(i, f"s{i}") for i in range(1, 11)], "id long, code string")
     wide = spark.createDataFrame([(i,) for i in range(1, 1001)], "id long")  # holds all shop ids too

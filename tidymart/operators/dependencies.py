@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidymart.operators.duplicates import distinct_rows
 from tidymart.session import stored
@@ -19,36 +19,46 @@ def redundant_columns(df: DataFrame, max_share: float = 0.05) -> DataFrame:
     change so that each determinant value has one dependent value, a missing one being a value too. Pairs
     with surplus rows are returned if exceptions are at most ``max_share`` of them.
 
-    One pass counts each column's values. A pair needs at least as many exceptions as the dependent has
-    values more than the determinant, which rules most pairs out; the others are counted together,
-    (pair, value, value) being combined before the shuffle and serving both directions.
+    Most pairs are ruled out without their values: each dependent value is reduced to one bit, and a determinant
+    value has at least as many exceptions as it has rows with its rarer bit. Only the pairs left, which are close
+    to a dependency, are counted by value, so a determinant value has few combinations of their dependents.
     """
-    rows = stored(distinct_rows(df), "distinct-rows")
-    columns = rows.columns
-    cells = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)])
-    values = rows.select(F.explode(cells).alias("cell")).select("cell.*").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    present = F.col("value").isNotNull()
-    counts = {r.column: r for r in values.groupBy("column").agg(F.count_if(present).alias("distinct"), F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("rows")).collect()}
-    n = max((r["rows"] for r in counts.values()), default=0) and rows.count()
+    texts = distinct_rows(df).select(*[F.col(c).cast("string") for c in df.columns])
+    columns = df.columns
+    bits = {c: f"__bit{i}" for i, c in enumerate(columns)}
+    rows = stored(texts.withColumns({bits[c]: bit for c, bit in _even_bits(df).items()}), "distinct-rows")
+    bounds = []
+    for a in columns:
+        each = rows.where(F.col(a).isNotNull()).groupBy(a).agg(F.count(F.lit(1)).alias("n"), *[F.sum(bits[b]).alias(f"ones{i}") for i, b in enumerate(columns) if b != a])
+        least = [F.lit(None).cast("long") if b == a else F.sum(F.least(f"ones{i}", F.col("n") - F.col(f"ones{i}"))) for i, b in enumerate(columns)]
+        bounds.append(each.agg(F.lit(a).alias("determinant"), F.sum(F.col("n") - 1).alias("surplus"), F.array(*least).alias("least")))
+    found = []
+    for r in reduce(DataFrame.unionByName, bounds).collect():  # a row per column
+        close = [b for b, least in zip(columns, r.least) if b != r.determinant and r.surplus and least <= max_share * r.surplus]
+        if close:
+            found.append(_exceptions(rows, r.determinant, close))
+    if not found:
+        return df.sparkSession.createDataFrame([], "determinant string, dependent string, surplus_rows long, exception_rows long")
+    return reduce(DataFrame.unionByName, found).where(F.col("exception_rows") <= max_share * F.col("surplus_rows"))
 
-    def possible(a: int, b: int) -> bool:
-        surplus = counts[a]["rows"] - counts[a].distinct
-        return surplus > 0 and counts[b].distinct - (n - counts[a]["rows"]) - counts[a].distinct <= max_share * surplus
 
-    pairs = [(a, b) for a in counts for b in counts if a != b and possible(a, b)]
-    schema = "determinant string, dependent string, surplus_rows long, exception_rows long"
-    if not pairs:
-        return df.sparkSession.createDataFrame([], schema)
-    text = lambda i: F.col(columns[i]).cast("string")
-    both = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), text(a).alias("x"), text(b).alias("y")) for a, b in sorted({(min(p), max(p)) for p in pairs})])
-    together = rows.select(F.explode(both).alias("p")).select("p.*").groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("n"))
-    ways = F.array(F.struct("a", "b", "x"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("y").alias("x")))
-    directed = together.select(F.explode(ways).alias("w"), "n").select("w.*", "n").where(F.col("x").isNotNull())
-    per_value = directed.groupBy("a", "b", "x").agg(F.sum("n").alias("rows"), F.max("n").alias("most"))
-    found = per_value.groupBy("a", "b").agg((F.sum("rows") - F.count(F.lit(1))).alias("surplus_rows"), F.sum(F.col("rows") - F.col("most")).alias("exception_rows"))
-    name = lambda c: F.array(*map(F.lit, columns))[F.col(c)]
-    kept = found.where((F.col("surplus_rows") > 0) & (F.col("exception_rows") <= max_share * F.col("surplus_rows")))
-    return kept.select(name("a").alias("determinant"), name("b").alias("dependent"), "surplus_rows", "exception_rows")
+def _even_bits(df: DataFrame, tried: int = 8) -> dict[str, Column]:
+    """A bit of each column's text: of the first ``tried`` bits of its hash, the one that splits the rows most evenly."""
+    bit = lambda c, k: F.shiftrightunsigned(F.xxhash64(F.col(c).cast("string")), k).bitwiseAND(F.lit(1))
+    uneven = [F.abs(F.coalesce(F.avg(bit(c, k)), F.lit(0)) - 0.5) for c in df.columns for k in range(tried)]
+    found = df.agg(F.array(*uneven).alias("uneven")).first().uneven
+    return {c: bit(c, min(range(tried), key=lambda k: found[i * tried + k])) for i, c in enumerate(df.columns)}
+
+
+def _exceptions(rows: DataFrame, determinant: str, dependents: Sequence[str]) -> DataFrame:
+    """(determinant, dependent, surplus_rows, exception_rows) for each of the dependents, all of them text columns."""
+    together = rows.where(F.col(determinant).isNotNull()).groupBy(determinant, *dependents).agg(F.count(F.lit(1)).alias("__n"))
+    each = F.explode(F.array(*[F.struct(F.lit(b).alias("dependent"), F.col(b).alias("y")) for b in dependents])).alias("d")
+    counts = together.select(F.col(determinant).alias("x"), each, F.col("__n").alias("n")).groupBy("x", "d.dependent", "d.y").agg(F.sum("n").alias("n"))
+    per_value = counts.groupBy("x", "dependent").agg(F.sum("n").alias("rows"), F.max("n").alias("most"))
+    return per_value.groupBy(F.lit(determinant).alias("determinant"), "dependent").agg(
+        F.sum(F.col("rows") - 1).alias("surplus_rows"), F.sum(F.col("rows") - F.col("most")).alias("exception_rows")
+    )
 
 
 def find_foreign_keys(tables: Mapping[str, DataFrame], max_share: float = 0.05) -> DataFrame:
