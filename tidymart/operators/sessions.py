@@ -1,14 +1,15 @@
 """Clickstream sessions: the start-to-purchase table and its summaries.
 
 A session is (user_id, session_id), a null user being a value. Everything per session comes
-from one hash-partitioned aggregation of (min, max) over (sequence number, time) pairs, so
-repeated event rows, late rows and row order cannot change the result, and the aggregation
-combines rows map-side before the shuffle.
+from one hash aggregation of (min, max) over (sequence number, time) pairs, so repeated event
+rows, late rows and row order cannot change the result, and rows are combined map-side, without
+a sort, before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,19 +50,51 @@ def session_parts(
     These are mergeable: the min/max of partial results equals the result over all rows,
     which is what the streaming job relies on.
     """
-    aggs = [
-        F.min(F.struct(F.col(seq).alias("seq"), F.col(ts).alias("ts"))).alias("first"),
-        F.max(F.when(is_purchase(event_type), F.struct(F.col(seq).alias("seq"), F.col(ts).alias("ts")))).alias(
-            "last_purchase"
-        ),
-    ]
+    kinds = dict(events.dtypes)
+    at = _moment(seq, ts, kinds[ts])
+    rows = events.where(F.col("session_id").isNotNull()).select(
+        *SESSION_KEYS, at.alias("at"), is_purchase(event_type).alias("purchase"), *([F.col(source).alias("v")] if source else [])
+    )
+    ends = [F.min("at").alias("first"), F.max(F.when(F.col("purchase"), F.col("at"))).alias("last_purchase")]
+    parts = rows.groupBy(*SESSION_KEYS, *(["v"] if source else [])).agg(*ends)
     if source:
-        aggs.append(
-            F.min(
-                F.struct(F.col(seq).alias("seq"), F.col(source).isNull().alias("missing"), F.col(source).alias("v"))
-            ).alias("first_source")
+        number = _pair("first", kinds[seq], kinds[ts])["seq"]
+        parts = parts.groupBy(*SESSION_KEYS).agg(
+            F.min("first").alias("first"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.min(F.struct(number.alias("seq"), F.col("v").isNull().alias("missing"), "v")).alias("first_source"),
         )
-    return events.where(F.col("session_id").isNotNull()).groupBy(*SESSION_KEYS).agg(*aggs)
+    pairs = {c: F.when(F.col(c).isNotNull(), _pair(c, kinds[seq], kinds[ts])) for c in ("first", "last_purchase")}
+    return parts.withColumns(pairs)
+
+
+#: Seconds from the earliest time to 1970 and between two numbers; years have four digits.
+_BEFORE_1970, _SPAN = Decimal(10**11), Decimal(10**12)
+_NO_NUMBER = Decimal(-(2**63) - 1)
+
+
+def _moment(seq: str, ts: str, ts_type: str) -> Column:
+    """A (number, time) pair as one decimal that sorts as the pair does, nulls first.
+
+    Spark keeps the smallest decimal per session in a hash table, but would sort all rows to find the smallest pair.
+    """
+    if ts_type == "timestamp":
+        seconds = F.unix_micros(ts) * F.lit(Decimal("0.000001"))
+    else:
+        seconds = (F.col(ts) - F.lit("1970-01-01").cast(ts_type)).cast("interval second").cast("decimal(18,6)")
+    number = F.coalesce(F.col(seq).cast("decimal(19,0)"), F.lit(_NO_NUMBER))
+    return number * F.lit(_SPAN) + F.coalesce((seconds + F.lit(_BEFORE_1970)).cast("decimal(18,6)"), F.lit(0).cast("decimal(18,6)"))
+
+
+def _pair(moment: str, seq_type: str, ts_type: str) -> Column:
+    """The (``seq``, ``ts``) pair of a ``_moment``."""
+    number, rest = F.floor(F.col(moment) / F.lit(_SPAN)), F.pmod(F.col(moment), F.lit(_SPAN))
+    seconds = (rest - F.lit(_BEFORE_1970)).cast("decimal(18,6)")
+    if ts_type == "timestamp":
+        time = F.timestamp_micros((seconds * 1_000_000).cast("bigint"))
+    else:
+        time = F.lit("1970-01-01").cast(ts_type) + seconds.cast("interval second")
+    return F.struct(F.when(number != F.lit(_NO_NUMBER), number).cast(seq_type).alias("seq"), F.when(rest > 0, time).alias("ts"))
 
 
 def sessions_from_parts(parts: DataFrame) -> DataFrame:
