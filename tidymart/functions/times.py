@@ -21,13 +21,10 @@ def parse_utc_text(c: Column | str, strict: bool = True) -> Column:
     The check does not depend on the session's ANSI setting.
     """
     raw = F.col(c) if isinstance(c, str) else c
-    parsed = F.when(raw.rlike(utc_text_pattern), F.regexp_replace(raw, r" UTC$", "").try_cast("timestamp_ntz"))
+    parsed = F.when(raw.rlike(utc_text_pattern), F.replace(raw, F.lit(" UTC"), F.lit("")).try_cast("timestamp_ntz"))
     if not strict:
         return parsed
-    return F.when(
-        raw.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable timestamp text: "), raw)),
-    ).otherwise(parsed)
+    return F.coalesce(parsed, F.when(raw.isNotNull(), F.raise_error(F.concat(F.lit("unparseable timestamp text: "), raw))))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

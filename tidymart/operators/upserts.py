@@ -34,20 +34,23 @@ def compare_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
     """One row: ``rows`` of ``new``, and how many keys are ``added``, ``removed`` or ``changed`` in another column.
 
     Repeated keys are taken for copies. Floats are equal within one part in a billion. Other columns are
-    compared by a 64-bit hash, so that whole rows aren't shuffled.
+    compared by a 64-bit hash, so that whole rows aren't shuffled. Hash and floats stay columns of their own: Spark
+    drops copies of such rows in a hash table, but would sort rows with a struct.
     """
     floats = [f.name for f in new.schema.fields if isinstance(f.dataType, (DoubleType, FloatType)) and f.name not in keys]
     others = [c for c in new.columns if c not in floats and c not in keys]
     content = F.xxhash64(F.lit(0), *others, *[F.col(c).isNull() for c in others])
-    slim = lambda df, side: df.select(*[F.col(k).alias(f"{side}_{k}") for k in keys], F.struct(content.alias("content"), *floats).alias(side)).dropDuplicates([f"{side}_{k}" for k in keys])
-    same = reduce(lambda a, b: a & b, [F.col(f"old_{k}").eqNullSafe(F.col(f"new_{k}")) for k in keys])
-    near = [F.col("old.content") == F.col("new.content")]
+    slim = lambda df, side: df.select(
+        *[F.col(k).alias(f"{side}_key_{k}") for k in keys], content.alias(f"{side}_content"), *[F.col(c).alias(f"{side}_{c}") for c in floats]
+    ).dropDuplicates([f"{side}_key_{k}" for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(f"old_key_{k}").eqNullSafe(F.col(f"new_key_{k}")) for k in keys])
+    near = [F.col("old_content") == F.col("new_content")]
     for c in floats:
-        a, b = F.col(f"old.{c}"), F.col(f"new.{c}")
+        a, b = F.col(f"old_{c}"), F.col(f"new_{c}")
         near.append(a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False)))
-    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    removed, added = F.col("new_content").isNull(), F.col("old_content").isNull()
     counts = slim(old, "old").join(slim(new, "new"), same, "full").agg(
-        F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),
-        F.count_if(both & ~reduce(lambda a, b: a & b, near)).alias("changed"),
+        F.count_if(added).alias("added"), F.count_if(removed).alias("removed"),
+        F.count_if(~added & ~removed & ~reduce(lambda a, b: a & b, near)).alias("changed"),
     )
     return counts.select(new.agg(F.count(F.lit(1)).alias("n")).scalar().alias("rows"), "added", "removed", "changed")
