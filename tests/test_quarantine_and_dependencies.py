@@ -93,6 +93,20 @@ def test_foreign_keys_are_found_by_the_values_in_use(spark):
     assert [r.child_column for r in find_foreign_keys(tables).collect()] == ["shop"]
 
 
+def test_foreign_keys_are_found_without_holding_all_values_at_once(spark, monkeypatch):
+    counted, store = [], dependencies.stored
+    monkeypatch.setattr(dependencies, "stored", lambda df, name: counted.append((name, out := store(df, name))) or out)
+    monkeypatch.setattr(dependencies, "_ROWS_A_PASS", 500, raising=False)
+    users = spark.createDataFrame([(i, f"u{i}") for i in range(1000)], "id long, name string")
+    visits = [(i, None if i % 50 == 0 else i * 7 % 1020, f"page {i}", "ab"[i % 2]) for i in range(3000)]
+    tables = {"users": users, "visits": spark.createDataFrame(visits, "id long, user long, page string, kind string")}
+    keys = [u for _, u, _, _ in visits if u is not None]
+    found = [tuple(r) for r in find_foreign_keys(tables).collect()]
+    assert found == [("visits", "user", "users", "id", len(keys), sum(u >= 1000 for u in keys), len({u for u in keys if u < 1000}))]
+    sizes = [df.count() for name, df in counted if name == "column-values"]
+    assert max(sizes) < 1500 and sum(sizes) < 7000  # of about 9,000 values
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -61,32 +61,59 @@ def _exceptions(rows: DataFrame, determinant: str, dependents: Sequence[str]) ->
     )
 
 
-def find_foreign_keys(tables: Mapping[str, DataFrame], max_share: float = 0.05) -> DataFrame:
+#: Values are counted in as many passes as there are this many rows, up to the most passes.
+_ROWS_A_PASS, _MOST_PASSES = 4_000_000, 8
+
+
+def find_foreign_keys(tables: Mapping[str, DataFrame], max_share: float = 0.05, passes: int | None = None) -> DataFrame:
     """The column that each column seems to refer to: (child_table, child_column, parent_table, parent_column, child_rows, orphan_rows, used_keys).
 
     A parent column has no missing and no repeated value. It fits a child column of its type, any but ``id``,
     if at most ``max_share`` of the child's rows hold a value that it lacks; rows equal in every column count
     once. Of several, the one with the largest share of its values in use is taken, then the first by name.
-    All columns' values are counted in one pass, and only these counts are joined.
+
+    Each pass counts the values of one part of all hashes, so that a task never holds all values at once. A pair of
+    columns is left out of later passes once it has too many orphans, or its parent a repeated value. Most pairs
+    go in the first pass, and with them the columns that only they need. ``passes`` is chosen by the number of rows.
     """
-    columns, cells = [], []
-    for table, df in tables.items():
-        own = [F.struct(F.lit(len(columns) + i).alias("c"), F.lit(t).alias("type"), F.col(c).cast("string").alias("value")) for i, (c, t) in enumerate(df.dtypes)]
-        columns += [(table, c) for c in df.columns]
-        cells.append(distinct_rows(df).select(F.explode(F.array(*own)).alias("cell")).select("cell.*"))
-    values = stored(reduce(DataFrame.unionByName, cells).groupBy("c", "type", "value").agg(F.count(F.lit(1)).alias("n")), "column-values")
-    known = F.col("value").isNotNull()
-    sizes = values.groupBy("c").agg(F.sum(F.when(known, F.col("n"))).alias("rows"), F.max(F.when(known, F.col("n")).otherwise(F.lit(2))).alias("most"))
-    sizes = {r.c: r for r in sizes.collect()}  # a row per column
-    parents = [c for c, r in sizes.items() if r.most == 1]
-    child = values.where(known & ~F.col("c").isin([i for i, (_, c) in enumerate(columns) if c == "id"])).select(F.col("c").alias("child"), "type", "value", "n")
-    parent = values.where(F.col("c").isin(parents)).select(F.col("c").alias("parent"), "type", "value")
-    used = child.join(parent, ["type", "value"]).where("child <> parent").groupBy("child", "parent").agg(F.sum("n").alias("matched"), F.count(F.lit(1)).alias("used"))
+    tables = {table: stored(distinct_rows(df), "distinct-rows") for table, df in tables.items()}
+    columns = [(table, c, kind) for table, df in tables.items() for c, kind in df.dtypes]
+    sizes = {table: df.agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.count(c) for c in df.columns]).alias("known")).first() for table, df in tables.items()}
+    known = [n for r in sizes.values() for n in r.known]
+    children = [i for i, (_, c, _) in enumerate(columns) if c != "id" and known[i]]
+    parents = [i for i, (table, _, _) in enumerate(columns) if known[i] == sizes[table].rows]
+    pairs = {(c, p): (0, 0) for c in children for p in parents if c != p and columns[c][2] == columns[p][2]}  # to orphan rows and used keys
+    passes = passes or min(_MOST_PASSES, 1 + sum(r.rows for r in sizes.values()) // _ROWS_A_PASS)
+    for part in range(passes):
+        if not pairs:
+            break
+        values = stored(_value_counts(tables, columns, {i for pair in pairs for i in pair}, part, passes), "column-values")
+        counted = {r.c: r for r in values.groupBy("c").agg(F.sum("n").alias("rows"), F.max("n").alias("most")).collect()}  # a row per column
+        pairs = {(c, p): sums for (c, p), sums in pairs.items() if p not in counted or counted[p].most == 1}
+        child = values.where(F.col("c").isin([c for c, _ in pairs])).select(F.col("c").alias("child"), "type", "value", "n")
+        parent = values.where(F.col("c").isin([p for _, p in pairs])).select(F.col("c").alias("parent"), "type", "value")
+        used = child.join(parent, ["type", "value"]).groupBy("child", "parent").agg(F.sum("n").alias("matched"), F.count(F.lit(1)).alias("used"))
+        found = {(r.child, r.parent): (r.matched, r.used) for r in used.collect()}  # at most a row per pair of columns
+        for (c, p), (orphans, keys) in pairs.items():
+            matched, more = found.get((c, p), (0, 0))
+            pairs[c, p] = (orphans + (counted[c].rows if c in counted else 0) - matched, keys + more)
+        pairs = {(c, p): sums for (c, p), sums in pairs.items() if sums[0] <= max_share * known[c]}
     best = {}
-    for r in used.collect():  # at most a row per pair of columns
-        rows = sizes[r.child].rows
-        if rows - r.matched <= max_share * rows:
-            best.setdefault(r.child, []).append((-r.used / sizes[r.parent].rows, columns[r.parent], rows, rows - r.matched, r.used))
-    found = [(*columns[c], *parent, *counts) for c, fitting in best.items() for _, parent, *counts in [min(fitting)]]
+    for (c, p), (orphans, keys) in pairs.items():
+        if keys:
+            best.setdefault(c, []).append((-keys / known[p], columns[p][:2], known[c], orphans, keys))
+    rows = [(*columns[c][:2], *parent, *counts) for c, fitting in best.items() for _, parent, *counts in [min(fitting)]]
     schema = "child_table string, child_column string, parent_table string, parent_column string, child_rows long, orphan_rows long, used_keys long"
-    return next(iter(tables.values())).sparkSession.createDataFrame(found, schema)
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, schema)
+
+
+def _value_counts(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str, str]], wanted: set[int], part: int, parts: int) -> DataFrame:
+    """(c, type, value, n): how often each value of the ``wanted`` of the numbered columns occurs, for one of ``parts`` parts of all values."""
+    cells = []
+    for table, df in tables.items():
+        own = [F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("value")) for i, (t, c, _) in enumerate(columns) if t == table and i in wanted]
+        if own:
+            cells.append(df.select(F.explode(F.array(*own)).alias("cell")).select("cell.*"))
+    chosen = reduce(DataFrame.unionByName, cells).where(F.col("value").isNotNull() & (F.pmod(F.xxhash64("value"), F.lit(parts)) == part))
+    kinds = F.array(*[F.lit(kind) for *_, kind in columns])
+    return chosen.groupBy("c", "value").agg(F.count(F.lit(1)).alias("n")).select("c", kinds[F.col("c")].alias("type"), "value", "n")
