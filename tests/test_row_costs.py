@@ -1,6 +1,9 @@
 """Steps over whole tables do their costly work once per row."""
 
+import re
+
 from tidymart.functions.times import parse_utc_text
+from tidymart.operators.audits import Relationship, check_foreign_keys
 from tidymart.operators.upserts import compare_versions
 
 
@@ -19,3 +22,12 @@ def test_versions_are_compared_without_sorting_copies_away(spark):
     changes = compare_versions(old, new, ["id"])
     assert "SortAggregate" not in _plan(changes)
     assert tuple(changes.first()) == (4, 1, 1, 1)
+
+
+def test_keys_are_checked_without_sorting_them(spark):
+    parents = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "id long")
+    children = spark.createDataFrame([(1, 2), (1, 9), (7, 9), (None, 3), (8, None), (7, 2)], "a long, b long")
+    links = [Relationship("children", "a", "parents"), Relationship("children", "b", "parents")]
+    report = check_foreign_keys({"parents": parents, "children": children}, links)
+    assert len(re.findall(r"\w+Join ", _plan(report))) == 1  # with the names of the relationships
+    assert [tuple(r)[4:] for r in report.collect()] == [(5, 3, 2, False), (5, 2, 1, False)]

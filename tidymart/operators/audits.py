@@ -44,33 +44,26 @@ def key_counts(child: DataFrame, column: str) -> DataFrame:
 
 
 def _stacked_key_counts(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
-    """(``__rel``, ``__fk``, ``__rows``, ``__pk``) for every relationship at once.
+    """(``__rel``, ``__rows``, ``__known``) per key of every relationship: its child rows and whether a parent has it.
 
-    Each child table is scanned once: its key columns are stacked into (relationship, key)
-    rows and counted in one aggregation (combined map-side, so a hot key is one row before
-    the shuffle); the distinct parent keys of all relationships are unioned and joined once.
+    Each child table is scanned once: its key columns are stacked into (relationship, key) rows. Parent keys are
+    added as rows that count for nothing, so one hash aggregation (combined map-side, so a hot key is one row
+    before the shuffle) finds the keys that have a parent, without sorting both sides for a join.
     """
     by_child: dict[str, list[tuple[int, Relationship]]] = {}
     for i, r in enumerate(relationships):
         by_child.setdefault(r.child, []).append((i, r))
     stacked = []
     for child, rels in by_child.items():
-        df = tables[child]
-        pairs = F.array(*[F.struct(F.lit(i).alias("r"), F.col(r.column).cast("bigint").alias("k")) for i, r in rels])
-        stacked.append(df.select(F.explode(pairs).alias("__p")).select(F.col("__p.r").alias("__rel"), F.col("__p.k").alias("__fk")))
-    counts = (
-        _union(stacked).where(F.col("__fk").isNotNull()).groupBy("__rel", "__fk").agg(F.count(F.lit(1)).alias("__rows"))
+        pairs = F.array(*[F.struct(F.lit(i).alias("__rel"), F.col(r.column).cast("bigint").alias("__key")) for i, r in rels])
+        keys = tables[child].select(F.explode(pairs).alias("__p")).select("__p.*")
+        stacked.append(keys.withColumns({"__n": F.lit(1), "__parent": F.lit(False)}))
+    for i, r in enumerate(relationships):
+        keys = tables[r.parent].select(F.lit(i).alias("__rel"), F.col(r.key).cast("bigint").alias("__key"))
+        stacked.append(keys.withColumns({"__n": F.lit(0), "__parent": F.lit(True)}))
+    return _union(stacked).where(F.col("__key").isNotNull()).groupBy("__rel", "__key").agg(
+        F.sum("__n").alias("__rows"), F.max("__parent").alias("__known")
     )
-    parents = _union(
-        [
-            tables[r.parent]
-            .where(F.col(r.key).isNotNull())
-            .select(F.lit(i).alias("__prel"), F.col(r.key).cast("bigint").alias("__pk"))
-            for i, r in enumerate(relationships)
-        ]
-    ).distinct()
-    cond = (F.col("__rel") == F.col("__prel")) & (F.col("__fk") == F.col("__pk"))
-    return counts.join(parents, cond, "left")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
@@ -80,7 +73,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], relationships: Sequence[
     repeated parent keys do not matter. Keys must be integral (they are compared as bigint).
     """
     matched = _stacked_key_counts(tables, relationships)
-    orphan = F.col("__pk").isNull()
+    orphan = ~F.col("__known")
     per_rel = matched.groupBy("__rel").agg(
         F.sum("__rows").alias("child_rows"),
         F.sum(F.when(orphan, F.col("__rows"))).alias("orphan_rows"),
@@ -134,7 +127,7 @@ def foreign_key_impact(
     if not touched:
         raise ValueError(f"no relationship touches {table}.{column or '*'}")
     matched = _stacked_key_counts(tables, touched)
-    used = matched.groupBy("__rel").agg(F.sum(F.when(F.col("__pk").isNotNull(), F.col("__rows"))).alias("rows_using"))
+    used = matched.groupBy("__rel").agg(F.sum(F.when(F.col("__known"), F.col("__rows"))).alias("rows_using"))
     out = _rel_table(tables, touched).join(used, "__rel", "left")
     return out.orderBy("__rel").select(
         F.col("name").alias("foreign_key_name"),
