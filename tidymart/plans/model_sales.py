@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from tidymart.plans.cleaning import write_cleaned_layer
 from tidymart.plans.model import CANCELLED, FINAL_TABLES
 from tidymart.plans.normalization import refuse_collapsed_items, write_final_model
-from tidymart.plans.sales import regional_sales_job
+from tidymart.plans.sales import regional_sales_job, sales_per_order
 from tidymart.sources.sinks import read_tables
 
-_MONEY = "decimal(38,8)"
-
 
 def written_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> dict[str, DataFrame]:
     """The final model under ``model_dir``, or without one, a new model of the raw tables."""
@@ -27,10 +25,7 @@ def orders_with_sales(model: dict[str, DataFrame]) -> DataFrame:
 
     Lines are reduced per order before they meet the orders, and orders per user and month.
     """
-    price = model["products"].select(F.col("id").alias("product_id"), F.coalesce("retail_price", F.lit(0.0)).alias("price"))
-    lines = model["order_items"].join(price, "product_id", "left")
-    revenue = (F.col("quantity") * F.coalesce("price", F.lit(0.0))).cast(_MONEY)
-    per_order = lines.groupBy("order_id").agg(F.sum("quantity").alias("units"), F.sum(revenue).alias("revenue"))
+    per_order = sales_per_order(model["order_items"], model["products"], F.col("quantity"))
     sold = model["shop_orders"].where(F.col("status") != CANCELLED).select(
         F.col("id").alias("order_id"), "user_id", F.trunc("created_at", "month").alias("month")
     )

@@ -29,12 +29,16 @@ def _dec_sum(c: str | Column) -> Column:
     return F.sum(col.cast(_MONEY))
 
 
-def sold_lines(items: DataFrame, orders: DataFrame, order_columns: dict[str, Column] | None = None) -> DataFrame:
-    """(order_id, product_id, user_id, extra order columns) per sold line."""
-    o = orders.where(F.col("status") != F.lit(CANCELLED)).select(
+def _sold_orders(orders: DataFrame, order_columns: dict[str, Column] | None) -> DataFrame:
+    """(order_id, user_id, extra order columns) per order that is not cancelled."""
+    return orders.where(F.col("status") != F.lit(CANCELLED)).select(
         F.col("id").alias("order_id"), "user_id", *[v.alias(k) for k, v in (order_columns or {}).items()]
     )
-    return items.select("order_id", "product_id").join(o, "order_id", "inner")
+
+
+def sold_lines(items: DataFrame, orders: DataFrame, order_columns: dict[str, Column] | None = None) -> DataFrame:
+    """(order_id, product_id, user_id, extra order columns) per sold line."""
+    return items.select("order_id", "product_id").join(_sold_orders(orders, order_columns), "order_id", "inner")
 
 
 def _priced(lines: DataFrame, products: DataFrame, keys: list[str], extra: dict[str, str] | None = None) -> DataFrame:
@@ -48,6 +52,13 @@ def _priced(lines: DataFrame, products: DataFrame, keys: list[str], extra: dict[
     return joined.withColumn("revenue", (F.col("units") * F.coalesce(F.col("retail_price"), F.lit(0.0))).cast(_MONEY))
 
 
+def sales_per_order(lines: DataFrame, products: DataFrame, quantity: Column) -> DataFrame:
+    """(order_id, units, revenue) over order lines of ``quantity`` units; a missing product or price earns nothing."""
+    price = products.select(F.col("id").alias("product_id"), F.col("retail_price").alias("price"))
+    revenue = quantity * F.coalesce("price", F.lit(0.0))
+    return lines.join(price, "product_id", "left").groupBy("order_id").agg(F.sum(quantity).alias("units"), _dec_sum(revenue).alias("revenue"))
+
+
 def _sales_by_user_attributes(
     items: DataFrame,
     orders: DataFrame,
@@ -56,16 +67,18 @@ def _sales_by_user_attributes(
     user_columns: list[str],
     order_columns: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """orders, units, revenue per (user_columns, order_columns)."""
+    """orders, units, revenue per (user_columns, order_columns).
+
+    Lines are reduced per order before they meet the orders, so the tasks of that join hold orders, not lines.
+    If an order is there twice, its lines count for each copy, but it is one order.
+    """
     order_keys = list((order_columns or {}).keys())
-    lines = sold_lines(items, orders, order_columns)
-    per_order = (
-        _priced(lines, products, ["order_id", "user_id", *order_keys])
-        .groupBy("order_id", "user_id", *order_keys)
-        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-    )
-    per_user = per_order.groupBy("user_id", *order_keys).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    sold = _sold_orders(orders, order_columns)
+    copies = sold.groupBy(*sold.columns).agg(F.count(F.lit(1)).alias("n"))
+    copies = copies.select("*", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
+    per_order = sales_per_order(items.select("order_id", "product_id"), products, F.lit(1))
+    per_user = per_order.join(copies, "order_id").groupBy("user_id", *order_keys).agg(
+        F.count_if(F.col("copy") == 1).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     )
     u = users.select(F.col("id").alias("user_id"), *user_columns)
     joined = per_user.join(u, "user_id", "left")
